@@ -21,26 +21,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 128
 
 
-def _bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
-    """Number of bounds strictly below `value`: a binary search over the sorted array.
+def _with_bucket(df: DataFrame, value: str, bounds: str, n_bounds: int, out: str) -> DataFrame:
+    """Add `out`, the number of entries of the sorted array `bounds` below `value`.
 
-    Unrolled into log2(n) steps of `element_at` so that it stays a plain,
-    code-generated expression.
+    A binary search unrolled into log2(n) projections of `element_at`, one
+    step per projection so that each step refers to the previous position
+    by name; the expressions stay small and code-generated.
     """
-    pos = F.lit(0)
     step = 1
     while step * 2 <= n_bounds:
         step *= 2
+    df = df.withColumn(out, F.lit(0))
     while step >= 1:
-        cand = pos + F.lit(step)
-        pos = F.when(
-            (cand <= F.lit(n_bounds)) & (F.element_at(bounds, cand) < value), cand
-        ).otherwise(pos)
+        cand = F.col(out) + F.lit(step)
+        df = df.withColumn(
+            out,
+            F.when(
+                (cand <= F.lit(n_bounds)) & (F.element_at(F.col(bounds), cand) < F.col(value)), cand
+            ).otherwise(F.col(out)),
+        )
         step //= 2
-    return pos
+    return df
 
 
 def value_ranks(df: DataFrame, keys: list[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -64,9 +68,7 @@ def value_ranks(df: DataFrame, keys: list[str], value: str, buckets: int = DEFAU
     else:
         bounds = counted.agg(F.percentile_approx("_v", probs, accuracy).alias("_bounds"))
         with_b = counted.crossJoin(F.broadcast(bounds))
-    with_b = with_b.withColumn("_bucket", _bucket_of(F.col("_v"), F.col("_bounds"), n_bounds)).drop(
-        "_bounds"
-    )
+    with_b = _with_bucket(with_b, "_v", "_bounds", n_bounds, "_bucket").drop("_bounds")
 
     # Rank inside each bucket; ordering by the exact value keeps ties together.
     w_in = (

@@ -206,3 +206,19 @@ def discover_tokens(registry: DataFrame, touches: DataFrame) -> DataFrame:
         "first_seen",
         F.coalesce(F.col("is_registered"), F.lit(False)).alias("is_registered"),
     )
+
+
+def swap_direction(staged: DataFrame) -> DataFrame:
+    """The traded direction: the positive leg is the token sold.
+
+    amount0 < 0 means token1 was sold (amount1) and token0 bought (-amount0);
+    otherwise token0 was sold and token1 bought. Amounts are absolute.
+    """
+    neg0 = F.col("amount0") < 0
+    return staged.select(
+        event_key().alias("swap_id"),
+        F.when(neg0, F.col("token1_address")).otherwise(F.col("token0_address")).alias("sold_token"),
+        F.abs(F.when(neg0, F.col("amount1")).otherwise(F.col("amount0"))).alias("sold_amount"),
+        F.when(neg0, F.col("token0_address")).otherwise(F.col("token1_address")).alias("bought_token"),
+        F.abs(F.when(neg0, F.col("amount0")).otherwise(F.col("amount1"))).alias("bought_amount"),
+    )

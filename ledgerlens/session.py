@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +27,40 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     # Partition overwrite only replaces the event-date partitions a merge touched.
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (Pandas UDF steps).
+
+    Zips the package once per SparkContext and adds it with addPyFile, which
+    distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        root = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-pkg-"), "ledgerlens.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(pkg_dir):
+                if "__pycache__" in folder:
+                    continue
+                for f in files:
+                    if f.endswith((".py", ".sql")):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(out)
+        _SHIPPED.add(app)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

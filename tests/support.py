@@ -27,6 +27,10 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, datetime):
