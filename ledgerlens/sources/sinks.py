@@ -76,3 +76,32 @@ def has_rows(df: DataFrame) -> bool:
 
 def null_safe_max(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
+
+
+def append_new_events(batch: DataFrame, path: str, key=("tx_hash", "log_index"),
+                      loaded_at=None) -> DataFrame:
+    """Idempotent append: only keys not yet in the table at `path` are written.
+
+    The first write of a key wins, so replaying a batch adds nothing. New
+    rows get an increasing `id` after the table's largest and `created_at`
+    = loaded_at. Returns the rows this call appended.
+    """
+    from ledgerlens.sources.storage import path_exists
+
+    spark = batch.sparkSession
+    key = list(key)
+    new = batch.dropDuplicates(key)
+    start = 0
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path)
+        new = new.join(existing.select(*key), key, "left_anti")
+        top = existing.agg(F.max("id")).first()[0]
+        start = 0 if top is None else int(top) + 1
+    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    rows = new.select(
+        (F.monotonically_increasing_id() + F.lit(start)).alias("id"), *new.columns
+    ).withColumn("created_at", stamp)
+    # Materialise once so the rows written and the rows returned are the same.
+    rows = rows.checkpoint(eager=True)
+    rows.write.mode("append").parquet(path)
+    return rows

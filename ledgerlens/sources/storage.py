@@ -38,3 +38,8 @@ def drop_partitions_before(spark: SparkSession, table_path: str, column: str, cu
             fs.delete(status.getPath(), True)
             dropped.append(value)
     return sorted(dropped)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
