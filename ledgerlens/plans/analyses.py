@@ -176,3 +176,35 @@ def wallet_segments(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFram
 def wallet_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active days and swaps per active day for every wallet."""
     return segments.wallet_cadence(Inputs(spark, base_dir).fact_swaps)
+
+
+# Scheduled run ---------------------------------------------------------------------
+
+RESULT_VIEWS = ("wallet_segments", "volume_anomalies", "token_flows", "protocol_health")
+
+
+def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bool = False) -> DataFrame:
+    """Rebuild and publish the four analysis snapshots; one failure does not stop the others.
+
+    Each result replaces its table in full (an empty result empties it unless
+    `skip_empty`) and is exposed to SQL as a temporary view of its name.
+    Returns one row per result: its row count and whether it was published.
+    """
+    inp = Inputs(spark, base_dir)
+    folder = inp.run_folder("analyses")
+    builders = {
+        "wallet_segments": lambda: wallet_segments_frame(inp, as_of),
+        "volume_anomalies": lambda: volume_anomalies_frame(inp, as_of),
+        "token_flows": lambda: token_flows_frame(inp, as_of),
+        "protocol_health": lambda: protocol_health_frame(inp),
+    }
+    report = []
+    for name in RESULT_VIEWS:
+        try:
+            stored, published = replace_snapshot(builders[name](), f"{folder}/{name}", skip_empty=skip_empty)
+            if published:
+                stored.createOrReplaceTempView(name)
+            report.append((name, stored.count() if published else 0, published))
+        except Exception:  # one analysis failing must not skip the rest
+            report.append((name, None, False))
+    return spark.createDataFrame(report, "result string, row_count bigint, published boolean")
