@@ -232,10 +232,9 @@ def logs_in_ranges(logs: DataFrame, ranges: DataFrame) -> DataFrame:
     An equi-join on the contract (one range row per contract) plus a filter;
     the block filter on the logs scan is pushed down as a min/max bound.
     """
-    bounds = ranges.agg(F.min("from_block").alias("lo"), F.max("to_block").alias("hi"))
-    cut = logs.crossJoin(F.broadcast(bounds)).filter(
-        (F.col("block_number") > F.col("lo")) & (F.col("block_number") <= F.col("hi"))
-    ).drop("lo", "hi")
+    lo = ranges.select(F.min("from_block")).scalar()
+    hi = ranges.select(F.max("to_block")).scalar()
+    cut = logs.filter((F.col("block_number") > lo) & (F.col("block_number") <= hi))
     cut = cut.withColumn("_contract", normalize_address("address"))
     j = cut.join(ranges, cut["_contract"] == ranges["contract_address"], "inner")
     return j.filter(

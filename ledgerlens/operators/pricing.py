@@ -107,9 +107,9 @@ def price_as_of(events: DataFrame, quotes: DataFrame, token: str, ts: str,
     )
     # Quotes of one token form its price history: one row per fetch time.
     nxt = F.lead("fetched_at").over(Window.partitionBy("_tok").orderBy("fetched_at"))
-    last_event = events.agg(F.max(ts).alias("_last_event"))
-    spans = q.withColumn("_until", nxt).crossJoin(F.broadcast(last_event))
-    end = F.coalesce(F.col("_until"), F.greatest(F.col("_last_event"), F.col("fetched_at")) + F.expr("INTERVAL 1 HOUR"))
+    last_event = events.select(F.max(ts)).scalar()
+    spans = q.withColumn("_until", nxt)
+    end = F.coalesce(F.col("_until"), F.greatest(last_event, F.col("fetched_at")) + F.expr("INTERVAL 1 HOUR"))
     hours = F.sequence(
         F.date_trunc("hour", "fetched_at"),
         F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND")),

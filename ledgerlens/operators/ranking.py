@@ -66,8 +66,8 @@ def value_ranks(df: DataFrame, keys: list[str], value: str, buckets: int = DEFAU
         )
         with_b = counted.join(bounds, keys, "inner")
     else:
-        bounds = counted.agg(F.percentile_approx("_v", probs, accuracy).alias("_bounds"))
-        with_b = counted.crossJoin(F.broadcast(bounds))
+        bounds = counted.select(F.percentile_approx("_v", probs, accuracy)).scalar()
+        with_b = counted.withColumn("_bounds", bounds)
     with_b = _with_bucket(with_b, "_v", "_bounds", n_bounds, "_bucket").drop("_bounds")
 
     # Rank inside each bucket; ordering by the exact value keeps ties together.

@@ -52,7 +52,7 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
 
     A volume of -1 or less has no logarithm: its f_volume is NaN and it is
     left out of the mean and deviation of the other wallets. The statistics
-    are one global row, joined back by broadcast.
+    are one global aggregate, read as scalar subqueries (merged into one).
     """
     raw = rfm.select(
         "wallet_address",
@@ -64,12 +64,13 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
         *[F.avg(c).alias(f"mu_{c}") for c in "rfv"],
         *[F.stddev_pop(c).alias(f"sd_{c}") for c in "rfv"],
     )
-    j = raw.crossJoin(F.broadcast(stats))
 
     def z(c):
-        return (F.col(c) - F.col(f"mu_{c}")) / (F.col(f"sd_{c}") + F.lit(STD_EPS))
+        mu = stats.select(f"mu_{c}").scalar()
+        sd = stats.select(f"sd_{c}").scalar()
+        return (F.col(c) - mu) / (sd + F.lit(STD_EPS))
 
-    return j.select(
+    return raw.select(
         "wallet_address",
         z("r").alias("f_recency"),
         z("f").alias("f_frequency"),
@@ -137,17 +138,18 @@ def whale_wallets(rfm: DataFrame, share: float = 0.01, large_swap_usd: float = 5
     ranks = value_ranks(rfm, [], "rfm_volume")
     k = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(share))).cast("bigint")
     above = F.col("n") - F.col("below") - F.col("cnt")  # wallets with a larger volume
+    # Exactly one distinct volume holds the k-th largest wallet: the cut, and
+    # how many of the wallets tied at it are taken. Both are scalar subqueries.
     cut = ranks.filter((above < k) & (k <= F.col("n") - F.col("below"))).select(
         F.col("rfm_volume").alias("_cut"), (k - above).alias("_take")
     )
-    marked = rfm.crossJoin(F.broadcast(cut))
-    tie_rank = F.row_number().over(
-        Window.partitionBy("_cut").orderBy("wallet_address")
-    )
-    at_cut = marked.filter(F.col("rfm_volume") == F.col("_cut")).withColumn("_r", tie_rank).filter(
-        F.col("_r") <= F.col("_take")
+    cut_volume = cut.select("_cut").scalar()
+    take = cut.select("_take").scalar()
+    tie_rank = F.row_number().over(Window.partitionBy("rfm_volume").orderBy("wallet_address"))
+    at_cut = rfm.filter(F.col("rfm_volume") == cut_volume).withColumn("_r", tie_rank).filter(
+        F.col("_r") <= take
     ).select("wallet_address")
-    top = marked.filter(F.col("rfm_volume") > F.col("_cut")).select("wallet_address").unionByName(at_cut)
+    top = rfm.filter(F.col("rfm_volume") > cut_volume).select("wallet_address").unionByName(at_cut)
     top = top.withColumn("top_volume", F.lit(True))
     flagged = rfm.join(top, "wallet_address", "left").select(
         "wallet_address",
@@ -176,8 +178,8 @@ def wallet_segments(rfm: DataFrame, bots: DataFrame, whales: DataFrame, clusters
     w = whales.select("wallet_address", F.lit(True).alias("_whale"))
     c = clusters.select("wallet_address", "cluster_id")
     # Fewer than `min_wallets` wallets give no rows; the count is a one-row aggregate.
-    n = rfm.agg(F.count(F.lit(1)).alias("_n"))
-    counted = rfm.crossJoin(F.broadcast(n)).filter(F.col("_n") >= min_wallets).drop("_n")
+    n = rfm.select(F.count(F.lit(1))).scalar()
+    counted = rfm.filter(n >= F.lit(min_wallets))
     j = counted.join(b, "wallet_address", "left").join(w, "wallet_address", "left").join(c, "wallet_address", "left")
     seg = (
         F.when(F.col("_bot"), "bot")

@@ -35,11 +35,10 @@ class HourlyVolumeSink:
         if path_exists(spark, self.facts_path):
             earlier = spark.read.parquet(self.facts_path).filter(F.col("batch_id") < batch_id)
             facts = facts.join(earlier.select("swap_id"), "swap_id", "left_anti")
-            mark = earlier.agg(F.max("event_timestamp").alias("_mark"))
-            limit = F.col("_mark") - F.expr(f"INTERVAL {self.lateness_seconds} SECONDS")
-            facts = facts.crossJoin(F.broadcast(mark)).filter(
-                F.col("_mark").isNull() | (F.col("event_timestamp") >= limit)
-            ).drop("_mark")
+            # The largest event time of earlier batches, as a scalar subquery.
+            mark = earlier.select(F.max("event_timestamp")).scalar()
+            limit = mark - F.expr(f"INTERVAL {self.lateness_seconds} SECONDS")
+            facts = facts.filter(mark.isNull() | (F.col("event_timestamp") >= limit))
         facts = facts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         # Overwriting this batch's partition makes a replay idempotent.
         overwrite_partitions(facts, self.facts_path, by="batch_id")
