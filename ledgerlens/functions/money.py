@@ -20,14 +20,21 @@ def scale_raw_amount(raw, decimals, default_decimals: int = 18) -> Column:
     return text.try_cast("decimal(38,18)")
 
 
-def to_usd(amount, price) -> Column:
-    """|amount| * price rounded half up to 6 places, as decimal(28,6); NULL if either is."""
+def to_usd(amount, price, fill_zero: bool = False) -> Column:
+    """|amount| * price rounded half up to 6 places, as decimal(28,6); NULL if either is.
+
+    With `fill_zero`, a missing or zero price gives 0 instead of NULL.
+    """
     # decimal(38,18) * decimal(28,12) is carried at scale 6, rounded half up
     # from the exact product; try_multiply gives NULL instead of an overflow error.
     product = F.try_multiply(
         F.abs(_col(amount)).cast("decimal(38,18)"), _col(price).cast("decimal(28,12)")
     )
-    return F.round(product, 6).try_cast("decimal(28,6)")
+    usd = F.round(product, 6).try_cast("decimal(28,6)")
+    if fill_zero:
+        priced = F.nullif(_col(price).cast("decimal(28,12)"), F.lit(0).cast("decimal(28,12)"))
+        usd = F.when(priced.isNull(), F.lit(0).cast("decimal(28,6)")).otherwise(F.coalesce(usd, F.lit(0).cast("decimal(28,6)")))
+    return usd
 
 
 def round_half_up(c, places: int) -> Column:

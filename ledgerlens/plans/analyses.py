@@ -191,6 +191,7 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
     Returns one row per result: its row count and whether it was published.
     """
     inp = Inputs(spark, base_dir)
+    inp.share_facts()
     folder = inp.run_folder("analyses")
     builders = {
         "wallet_segments": lambda: wallet_segments_frame(inp, as_of),

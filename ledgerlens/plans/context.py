@@ -67,5 +67,15 @@ class Inputs:
         touches = warehouse.token_touches(self.staged_swaps, self.staged_transfers)
         return warehouse.dim_tokens(self.registry, touches)
 
+    def share_facts(self) -> None:
+        """Build the swap facts once for a job that reads them several times.
+
+        The facts are checkpointed to the shared checkpoint folder; later
+        uses read them from there instead of staging the raw swaps again,
+        and a lost executor does not send them back to the raw scan.
+        """
+        session.checkpoint_dir(self.spark)
+        self.__dict__["fact_swaps"] = self.fact_swaps.checkpoint(eager=True)
+
     def run_folder(self, job: str) -> str:
         return session.run_folder(self.spark, job)

@@ -1,6 +1,6 @@
 """Typed readers for the landed tables and writers for result tables."""
 
-from ledgerlens.sources.tables import read_table, table_path
+from ledgerlens.sources.tables import facts_or_raw, read_table, table_path
 from ledgerlens.sources.sinks import (
     export_csv,
     overwrite_partitions,
@@ -9,6 +9,7 @@ from ledgerlens.sources.sinks import (
 )
 
 __all__ = [
+    "facts_or_raw",
     "read_table",
     "table_path",
     "export_csv",

@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.schemas import TABLES
+from ledgerlens.sources.storage import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,3 +31,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
         return spark.read.schema(schema).parquet(table_path(base_dir, name))
     path = os.path.join(base_dir, name)
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def facts_or_raw(spark: SparkSession, fact_path: str | None, raw_swaps: DataFrame) -> DataFrame:
+    """Swap facts stored at `fact_path`, or landed raw swaps in fact shape when there are none.
+
+    The fallback renames the raw columns (sender to wallet, token0 to the
+    token in) and counts a missing USD value as 0, so analyses can run before
+    the first fact build. No staging or deduplication happens on that path.
+    """
+    if fact_path and path_exists(spark, fact_path):
+        return spark.read.parquet(fact_path)
+    return raw_swaps.select(
+        F.col("tx_hash"),
+        F.col("log_index"),
+        F.col("sender_address").alias("wallet_address"),
+        F.col("token0_address").alias("token_in_address"),
+        F.col("token1_address").alias("token_out_address"),
+        F.coalesce(F.col("usd_value"), F.lit(0).cast("decimal(28,6)")).alias("amount_usd"),
+        F.col("event_timestamp"),
+    )
