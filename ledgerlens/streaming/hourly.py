@@ -1,16 +1,28 @@
 """Live hourly volume: raw swaps read as a stream keep the hourly rollup current.
 
 Each micro-batch is staged exactly like the batch facts (lowest id per key
-within the batch), keys already seen in earlier batches are dropped, and the
-new facts are written under their batch id, so a replayed batch rewrites the
-same rows. The UTC days the batch touched are then recomputed from all facts
-and rewritten in the rollup table. Stream progress lives in the checkpoint
-location and the window state in the facts table, so a restart resumes where
-it stopped, and late rows repair the hours they belong to.
+within the batch). Keys already stored by earlier batches are dropped, and so
+are rows more than `lateness` behind the largest event time of earlier
+batches. The new facts are written under (event_date, batch_id), so a
+replayed batch rewrites the same partitions. The UTC days the batch touched
+are then recomputed from their fact partitions and rewritten in the rollup.
+
+Work per batch is bounded by the lateness window, not by history:
+  * the largest earlier event time comes from a marks table holding one row
+    per batch;
+  * the anti join reads only the fact partitions inside the lateness window
+    (a copy of an event carries the event's block time, so any earlier copy
+    of a key that is not itself too late lies in that window);
+  * the recomputation reads only the fact partitions of the touched days.
+Stream progress lives in the checkpoint location and the window state in the
+facts table, so a restart resumes where it stopped, and late rows repair the
+hours they belong to.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +38,52 @@ class HourlyVolumeSink:
 
     def __init__(self, folder: str, lateness_seconds: int):
         self.facts_path = f"{folder}/fact_swaps"
+        self.marks_path = f"{folder}/_marks"
         self.rollup_path = f"{folder}/hourly_volume"
         self.lateness_seconds = lateness_seconds
 
+    def _earlier_mark(self, spark: SparkSession, batch_id: int):
+        """Largest event time stored by batches before `batch_id`, or None."""
+        if not path_exists(spark, self.marks_path):
+            return None
+        marks = spark.read.parquet(self.marks_path).filter(F.col("batch_id") < batch_id)
+        return marks.agg(F.max("mark")).first()[0]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         facts = warehouse.fact_swaps(staging.stage_swaps(batch), with_event_date=True)
-        if path_exists(spark, self.facts_path):
-            earlier = spark.read.parquet(self.facts_path).filter(F.col("batch_id") < batch_id)
-            facts = facts.join(earlier.select("swap_id"), "swap_id", "left_anti")
-            # The largest event time of earlier batches, as a scalar subquery.
-            mark = earlier.select(F.max("event_timestamp")).scalar()
-            limit = mark - F.expr(f"INTERVAL {self.lateness_seconds} SECONDS")
-            facts = facts.filter(mark.isNull() | (F.col("event_timestamp") >= limit))
-        facts = facts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # Overwriting this batch's partition makes a replay idempotent.
-        overwrite_partitions(facts, self.facts_path, by="batch_id")
-        all_facts = spark.read.parquet(self.facts_path)
-        days = all_facts.filter(F.col("batch_id") == batch_id).select("event_date").distinct()
-        touched = all_facts.join(days, "event_date", "left_semi")
+        mark = self._earlier_mark(spark, batch_id)
+        if mark is not None:
+            limit = mark - dt.timedelta(seconds=self.lateness_seconds)
+            facts = facts.filter(F.col("event_timestamp") >= F.lit(limit))
+            if path_exists(spark, self.facts_path):
+                window = spark.read.parquet(self.facts_path).filter(
+                    (F.col("event_date") >= F.lit(limit.date())) & (F.col("batch_id") < batch_id)
+                )
+                facts = facts.join(window.select("swap_id"), "swap_id", "left_anti")
+        facts = facts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).cache()
+        try:
+            days = [r[0] for r in facts.select("event_date").distinct().collect()]
+            if days:
+                # Overwriting this batch's (event_date, batch_id) partitions makes a replay idempotent.
+                facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    "event_date", "batch_id"
+                ).parquet(self.facts_path)
+            new_mark = facts.agg(F.max("event_timestamp")).first()[0]
+        finally:
+            facts.unpersist()
+        marks = spark.createDataFrame(
+            [(batch_id, max([m for m in (mark, new_mark) if m is not None], default=None))],
+            "batch_id bigint, mark timestamp",
+        )
+        marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(self.marks_path)
+        if not days:
+            return
+        touched = spark.read.parquet(self.facts_path).filter(F.col("event_date").isin(days))
         hourly = rollups.hourly_volume(touched).withColumn("part_date", date_bucket("hour_bucket"))
-        if not days.isEmpty():
-            overwrite_partitions(hourly, self.rollup_path, by="part_date")
+        overwrite_partitions(hourly, self.rollup_path, by="part_date")
 
 
 def stream_hourly_volume(spark: SparkSession, base_dir: str, folder: str, lateness_seconds: int = 30 * 86400,

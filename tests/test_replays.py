@@ -60,3 +60,74 @@ def test_merge_rerun_changes_nothing(spark):
     twice = _rows(incremental.merge_into_stored(spark, path, source, "swap_id", cols, "merge").drop("event_date"))
     assert once == twice
     assert once == _rows(warehouse.fact_swaps(inp.staged_swaps).select(*spark.read.parquet(path).drop("event_date").columns))
+
+
+def _land_in_parts(spark, src_base, parts):
+    """A copy of the tables whose raw_swaps arrives as `parts` files, split by load time."""
+    import os
+    import shutil
+
+    base = tempfile.mkdtemp(prefix="landed-")
+    for f in os.listdir(src_base):
+        if f.endswith(".parquet") and f != "raw_swaps.parquet":
+            os.symlink(os.path.join(src_base, f), os.path.join(base, f))
+    raw = spark.read.parquet(os.path.join(src_base, "raw_swaps.parquet"))
+    cuts = raw.approxQuantile("id", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *cuts, None]
+    staging_dir = tempfile.mkdtemp(prefix="parts-")
+    files = []
+    for i in range(parts):
+        part = raw
+        if bounds[i] is not None:
+            part = part.filter(F.col("id") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.col("id") <= bounds[i + 1])
+        out = os.path.join(staging_dir, str(i))
+        part.coalesce(1).write.parquet(out)
+        files.append(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")))
+    target = os.path.join(base, "raw_swaps.parquet")
+    os.makedirs(target)
+
+    def land(i):
+        shutil.copy(files[i], os.path.join(target, f"part-{i:03d}.parquet"))
+
+    return base, land
+
+
+def test_hourly_stream_in_batches_with_restart_matches_batch(spark):
+    from ledgerlens.plans import rollups
+    from ledgerlens.streaming import hourly
+
+    base, land = _land_in_parts(spark, support.data_dir("odd"), 3)
+    folder = tempfile.mkdtemp(prefix="hourly-batches-")
+    # Early files already hold events from the end of the span, so a lateness
+    # covering the whole span is what makes every row count.
+    year = 365 * 86400
+    land(0)
+    land(1)
+    hourly.stream_hourly_volume(spark, base, folder, year, max_files_per_trigger=1).awaitTermination()
+    land(2)
+    hourly.stream_hourly_volume(spark, base, folder, year, max_files_per_trigger=1).awaitTermination()
+    streamed = hourly.read_rollup(spark, folder)
+    assert spark.read.parquet(f"{folder}/_marks").count() == 3
+    expected = rollups.hourly_volume(spark, base)
+    support.assert_same_rows(
+        support.rows_of_spark(streamed, expected.columns), support.rows_of_spark(expected, expected.columns)
+    )
+
+
+def test_hourly_stream_drops_only_rows_behind_lateness(spark):
+    from ledgerlens.streaming import hourly
+
+    base, land = _land_in_parts(spark, support.data_dir("odd"), 2)
+    folder = tempfile.mkdtemp(prefix="hourly-late-")
+    land(0)
+    land(1)
+    week = 7 * 86400
+    hourly.stream_hourly_volume(spark, base, folder, week, max_files_per_trigger=1).awaitTermination()
+    facts = spark.read.parquet(f"{folder}/fact_swaps")
+    first_mark = facts.filter("batch_id = 0").agg(F.max("event_timestamp")).first()[0]
+    late = facts.filter((F.col("batch_id") == 1) & (F.unix_seconds("event_timestamp") < F.unix_seconds(F.lit(first_mark)) - week))
+    assert late.count() == 0
+    staged_second = facts.filter("batch_id = 1").count()
+    assert staged_second > 0
