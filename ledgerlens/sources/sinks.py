@@ -78,24 +78,42 @@ def null_safe_max(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
+BLOCKS_PER_BUCKET = 100_000
+BUCKET_COLUMN = "block_bucket"
+
+
 def append_new_events(batch: DataFrame, path: str, key=("tx_hash", "log_index"),
-                      loaded_at=None) -> DataFrame:
+                      loaded_at=None, block_column: str = "block_number",
+                      blocks_per_bucket: int = BLOCKS_PER_BUCKET) -> DataFrame:
     """Idempotent append: only keys not yet in the table at `path` are written.
 
     The first write of a key wins, so replaying a batch adds nothing. New
     rows get an increasing `id` after the table's largest and `created_at`
     = loaded_at. Returns the rows this call appended.
+
+    The table is partitioned by `block_bucket` (block number div
+    `blocks_per_bucket`; -1 without a block). A key belongs to one log and so
+    to one block, so the check for existing keys reads only the buckets the
+    batch touches. The largest id so far is kept in a side table with one row
+    per append, so no append scans the table's ids.
     """
     from ledgerlens.sources.storage import path_exists
 
     spark = batch.sparkSession
     key = list(key)
-    new = batch.dropDuplicates(key)
+    ids_path = path.rstrip("/") + "_ids"
+    bucket = F.lit(-1).cast("bigint")
+    if block_column in batch.columns:
+        bucket = F.coalesce(F.floor(F.col(block_column) / F.lit(blocks_per_bucket)), bucket).cast("bigint")
+    new = batch.dropDuplicates(key).withColumn(BUCKET_COLUMN, bucket)
     start = 0
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
+        # The distinct buckets of one batch: at most one per 100,000 blocks it spans.
+        buckets = [r[0] for r in new.select(BUCKET_COLUMN).distinct().collect()]
+        existing = spark.read.parquet(path).filter(F.col(BUCKET_COLUMN).isin(buckets))
         new = new.join(existing.select(*key), key, "left_anti")
-        top = existing.agg(F.max("id")).first()[0]
+    if path_exists(spark, ids_path):
+        top = spark.read.parquet(ids_path).agg(F.max("max_id")).first()[0]
         start = 0 if top is None else int(top) + 1
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     rows = new.select(
@@ -103,5 +121,8 @@ def append_new_events(batch: DataFrame, path: str, key=("tx_hash", "log_index"),
     ).withColumn("created_at", stamp)
     # Materialise once so the rows written and the rows returned are the same.
     rows = rows.checkpoint(eager=True)
-    rows.write.mode("append").parquet(path)
-    return rows
+    rows.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(path)
+    top = rows.agg(F.max("id")).first()[0]
+    if top is not None:
+        spark.createDataFrame([(int(top),)], "max_id bigint").write.mode("append").parquet(ids_path)
+    return rows.drop(BUCKET_COLUMN)
