@@ -15,7 +15,7 @@ from ledgerlens.sources.sinks import replace_snapshot
 
 def daily_gini(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily Gini coefficient of per-wallet swap volume."""
-    return health.daily_gini(Inputs(spark, base_dir).fact_swaps).drop("gini")
+    return health.daily_gini(Inputs(spark, base_dir).share_facts().fact_swaps).drop("gini")
 
 
 def daily_whale_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def daily_whale_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def protocol_health_frame(inp: Inputs) -> DataFrame:
-    return health.protocol_health(inp.fact_swaps).select(*health.HEALTH_COLUMNS)
+    """Health reads the facts in several branches (median, Gini, totals), so they are built once."""
+    return health.protocol_health(inp.share_facts().fact_swaps).select(*health.HEALTH_COLUMNS)
 
 
 def protocol_health(spark: SparkSession, base_dir: str) -> DataFrame:

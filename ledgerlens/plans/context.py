@@ -67,15 +67,22 @@ class Inputs:
         touches = warehouse.token_touches(self.staged_swaps, self.staged_transfers)
         return warehouse.dim_tokens(self.registry, touches)
 
-    def share_facts(self) -> None:
+    def share_facts(self) -> "Inputs":
         """Build the swap facts once for a job that reads them several times.
 
-        The facts are checkpointed to the shared checkpoint folder; later
-        uses read them from there instead of staging the raw swaps again,
-        and a lost executor does not send them back to the raw scan.
+        Branches of one plan that read the facts with different columns do
+        not share their exchanges, so each would scan and deduplicate the raw
+        swaps again. Instead the facts are written once as Parquet to a run
+        folder on shared storage and read back: each later use scans only the
+        columns it needs, and a lost executor does not send the job back to
+        the raw scan.
         """
-        session.checkpoint_dir(self.spark)
-        self.__dict__["fact_swaps"] = self.fact_swaps.checkpoint(eager=True)
+        if "_shared_facts" not in self.__dict__:
+            path = self.run_folder("shared_fact_swaps")
+            self.fact_swaps.write.parquet(path)
+            self.__dict__["fact_swaps"] = self.spark.read.parquet(path)
+            self.__dict__["_shared_facts"] = path
+        return self
 
     def run_folder(self, job: str) -> str:
         return session.run_folder(self.spark, job)
