@@ -26,22 +26,25 @@ def replace_snapshot(df: DataFrame, path: str, skip_empty: bool = False) -> tupl
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> DataFrame:
     """Write `df` partitioned by `by`, replacing the whole table.
 
-    Rows are first clustered on the partition column so that each task writes
-    few files per partition instead of one per (task, date) pair.
+    Rows are first clustered on the partition column with a rebalance, so
+    each task writes few files per partition instead of one per (task, date)
+    pair; adaptive execution splits a partition value that is too large for
+    one task (a burst day) into several, so no date lands in a single task.
     """
     spark = df.sparkSession
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
     return spark.read.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date") -> DataFrame:
     """Overwrite only the partitions of `by` present in `df`; others are kept.
 
-    Relies on dynamic partition overwrite (set by session.configure).
+    Dynamic partition overwrite is set on the writer, whatever the session says.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        by
+    ).parquet(path)
     return spark.read.parquet(path)
 
 

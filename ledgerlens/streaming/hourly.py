@@ -66,7 +66,9 @@ class HourlyVolumeSink:
             days = [r[0] for r in facts.select("event_date").distinct().collect()]
             if days:
                 # Overwriting this batch's (event_date, batch_id) partitions makes a replay idempotent.
-                facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                facts.hint("rebalance", "event_date").write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy(
                     "event_date", "batch_id"
                 ).parquet(self.facts_path)
             new_mark = facts.agg(F.max("event_timestamp")).first()[0]

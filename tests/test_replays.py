@@ -89,7 +89,11 @@ def _land_in_parts(spark, src_base, parts):
     os.makedirs(target)
 
     def land(i):
-        shutil.copy(files[i], os.path.join(target, f"part-{i:03d}.parquet"))
+        dest = os.path.join(target, f"part-{i:03d}.parquet")
+        shutil.copy(files[i], dest)
+        # The file source takes files in modification-time order; make it the landing order.
+        stamp = 1_700_000_000 + 60 * i
+        os.utime(dest, (stamp, stamp))
 
     return base, land
 
