@@ -159,7 +159,9 @@ def bot_wallets(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def wallet_segments_frame(inp: Inputs, as_of=AS_OF) -> DataFrame:
-    rfm = wallet_rfm_frame(inp, as_of)
+    # Features, clusters, bot and whale rules all read the RFM table: one row
+    # per wallet, written once instead of re-aggregating the raw swaps per branch.
+    rfm = inp.written(wallet_rfm_frame(inp, as_of), "wallet_rfm")
     feats = segments.rfm_features(rfm)
     clusters = segments.cluster_wallets(feats)
     return segments.wallet_segments(

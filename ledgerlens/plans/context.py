@@ -77,12 +77,20 @@ class Inputs:
         columns it needs, and a lost executor does not send the job back to
         the raw scan.
         """
-        if "_shared_facts" not in self.__dict__:
-            path = self.run_folder("shared_fact_swaps")
-            self.fact_swaps.write.parquet(path)
-            self.__dict__["fact_swaps"] = self.spark.read.parquet(path)
-            self.__dict__["_shared_facts"] = path
+        if not self.__dict__.get("_facts_shared"):
+            self.__dict__["fact_swaps"] = self.written(self.fact_swaps, "shared_fact_swaps")
+            self.__dict__["_facts_shared"] = True
         return self
 
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """`df` written once as Parquet to a run folder on shared storage and read back.
+
+        For an intermediate that several branches of one job read: they scan
+        the stored columns instead of recomputing it from the landed tables.
+        """
+        path = self.run_folder(name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def run_folder(self, job: str) -> str:
         return session.run_folder(self.spark, job)
