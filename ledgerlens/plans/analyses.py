@@ -15,6 +15,7 @@ from ledgerlens.sources.sinks import replace_snapshot
 
 def daily_gini(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily Gini coefficient of per-wallet swap volume."""
+    # The rank branches read the facts with different columns; build them once.
     return health.daily_gini(Inputs(spark, base_dir).share_facts().fact_swaps).drop("gini")
 
 
