@@ -36,7 +36,9 @@ def _scale(raw, dec):
 
 
 def brute_force(base):
-    read = lambda n: pd.read_parquet(f"{base}/{n}.parquet")
+    def read(name):
+        return pd.read_parquet(f"{base}/{name}.parquet")
+
     contracts = {(_norm(r.address), r.topic0.lower()): r.event_name for r in read("contracts").itertuples()}
     blocks = dict(zip(read("chain_blocks").block_number, read("chain_blocks").epoch_seconds))
     pools = {_norm(r.pool_address): (_norm(r.token0_address), _norm(r.token1_address)) for r in read("pools").itertuples()}
