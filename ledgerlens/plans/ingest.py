@@ -103,6 +103,16 @@ def ingest_transfer_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return out["transfers"].select(*ingest.TRANSFER_COLUMNS)
 
 
+def ingest_event_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw event envelopes one ingest of all logs appends: one row per kept swap or
+    transfer, its decoded fields as a text map (NULL stays NULL)."""
+    _, out = _ingest_all(spark, base_dir, ("Swap", "Transfer"))
+    return out["events"].select(
+        "tx_hash", "log_index", "block_number", "contract_address", "event_name", "event_params",
+        "event_timestamp",
+    )
+
+
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered Swap and Transfer logs that cannot become rows, with the reason."""
     inp = Inputs(spark, base_dir)

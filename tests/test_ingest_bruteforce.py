@@ -144,3 +144,22 @@ def test_rejects(spark, expected):
     base, (_, _, rejects) = expected
     got = {(r.tx_hash, r.log_index): r.reason for r in ingest_jobs.ingest_rejects(spark, base).collect()}
     assert got == rejects
+
+
+def test_event_envelopes(spark, expected):
+    base, (swaps, transfers, _) = expected
+    rows = ingest_jobs.ingest_event_envelopes(spark, base).collect()
+    got = {(r.tx_hash, r.log_index): r for r in rows}
+    assert len(got) == len(rows)
+    assert {k for k, r in got.items() if r.event_name == "Swap"} == set(swaps)
+    assert {k for k, r in got.items() if r.event_name == "Transfer"} == set(transfers)
+    for k, (_, _, usd, sender, _, _) in swaps.items():
+        params = got[k].event_params
+        assert params["sender_address"] == sender
+        assert (params["usd_value"] is None) == (usd is None)
+        if usd is not None:
+            assert Decimal(params["usd_value"]) == usd
+    for k, (_, usd, frm, to, _, _, _) in transfers.items():
+        params = got[k].event_params
+        assert (params["from_address"], params["to_address"]) == (frm, to)
+        assert Decimal(params["usd_value"]) == usd
