@@ -36,6 +36,9 @@ def _swap_log(a0, a1, address="0xpool", block=1):
     return (block, "0xtx", 0, address, topics, data)
 
 
+# Public event signatures and contract addresses used as sample values; the logs,
+# amounts and transactions built from them in these tests are made up, and some
+# are deliberately malformed (truncated or same-sign data) to exercise rejects.
 SWAP_TOPIC = "0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67"
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 
