@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.context import Inputs
 from ledgerlens.plans.ingest import IngestRun
+from ledgerlens.schemas import TABLES
 from ledgerlens.streaming import hourly, ingest
 
 
@@ -33,11 +34,11 @@ def stream_ingest_logs(spark: SparkSession, base_dir: str, folder: str | None =
 
 
 def ingested_events(spark: SparkSession, run: IngestRun) -> DataFrame:
-    swaps = spark.read.parquet(run.path("raw_swaps")).select(
+    swaps = spark.read.schema(TABLES["raw_swaps"]).parquet(run.path("raw_swaps")).select(
         "tx_hash", "log_index", F.lit("Swap").alias("event_name"), "block_number",
         F.col("pool_address").alias("contract_address"), "event_timestamp", "usd_value",
     )
-    transfers = spark.read.parquet(run.path("raw_transfers")).select(
+    transfers = spark.read.schema(TABLES["raw_transfers"]).parquet(run.path("raw_transfers")).select(
         "tx_hash", "log_index", F.lit("Transfer").alias("event_name"), "block_number",
         F.col("token_address").alias("contract_address"), "event_timestamp", "usd_value",
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def replace_snapshot(df: DataFrame, path: str, skip_empty: bool = False) -> tuple[DataFrame, bool]:
@@ -113,7 +114,9 @@ def append_new_events(batch: DataFrame, path: str, key=("tx_hash", "log_index"),
     if path_exists(spark, path):
         # The distinct buckets of one batch: at most one per 100,000 blocks it spans.
         buckets = [r[0] for r in new.select(BUCKET_COLUMN).distinct().collect()]
-        existing = spark.read.parquet(path).filter(F.col(BUCKET_COLUMN).isin(buckets))
+        # Read with the key schema: a table created by an empty first append has no files yet.
+        key_schema = StructType([new.schema[k] for k in key] + [StructField(BUCKET_COLUMN, LongType())])
+        existing = spark.read.schema(key_schema).parquet(path).filter(F.col(BUCKET_COLUMN).isin(buckets))
         new = new.join(existing.select(*key), key, "left_anti")
     if path_exists(spark, ids_path):
         top = spark.read.parquet(ids_path).agg(F.max("max_id")).first()[0]
@@ -124,8 +127,11 @@ def append_new_events(batch: DataFrame, path: str, key=("tx_hash", "log_index"),
     ).withColumn("created_at", stamp)
     # Materialise once so the rows written and the rows returned are the same.
     rows = rows.checkpoint(eager=True)
-    rows.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(path)
     top = rows.agg(F.max("id")).first()[0]
     if top is not None:
+        # Reserve the ids before writing the rows: a job lost in between leaves a
+        # gap in the ids, never a reused one, and its replay appends the rows again.
         spark.createDataFrame([(int(top),)], "max_id bigint").write.mode("append").parquet(ids_path)
+    # An empty append still creates the table folder; readers give the schema.
+    rows.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(path)
     return rows.drop(BUCKET_COLUMN)

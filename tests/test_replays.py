@@ -135,3 +135,15 @@ def test_hourly_stream_drops_only_rows_behind_lateness(spark):
     assert late.count() == 0
     staged_second = facts.filter("batch_id = 1").count()
     assert staged_second > 0
+
+
+def test_empty_first_append_creates_a_readable_table(spark):
+    path = tempfile.mkdtemp(prefix="append-empty-") + "/raw"
+    schema = "tx_hash string, log_index int, block_number bigint, v double"
+    assert append_new_events(spark.createDataFrame([], schema), path).count() == 0
+    later = spark.createDataFrame([("0xa", 1, 150_000, 1.0), ("0xb", 2, 5, 2.0)], schema)
+    assert append_new_events(later, path).count() == 2
+    assert append_new_events(later, path).count() == 0
+    stored = spark.read.parquet(path)
+    assert sorted(r.block_bucket for r in stored.collect()) == [0, 1]
+    assert stored.select("id").distinct().count() == 2
