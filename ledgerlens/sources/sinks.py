@@ -52,7 +52,9 @@ def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date") -> Da
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
     """Write a CSV folder with a header row; NULL is an empty field and text is quoted.
 
-    Returns the rows written, read back with the same schema.
+    Quotes inside text are doubled (RFC 4180) and text may span lines, so any
+    spreadsheet reads it back. Returns the rows written, read back with the
+    same schema and options.
     """
     out = df.select(*columns) if columns else df
     (
@@ -61,6 +63,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Da
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", True)
+        .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -69,6 +72,9 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Da
         spark.read.schema(out.schema)
         .option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
