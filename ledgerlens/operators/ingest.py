@@ -226,14 +226,20 @@ def block_ranges(starts: DataFrame, head: int, chunk: int | None = 9) -> DataFra
     )
 
 
-def logs_in_ranges(logs: DataFrame, ranges: DataFrame) -> DataFrame:
+def logs_in_ranges(logs: DataFrame, ranges: DataFrame, block_bounds: tuple[int, int] | None = None) -> DataFrame:
     """Logs of each contract with block in its (from_block, to_block] range.
 
-    An equi-join on the contract (one range row per contract) plus a filter;
-    the block filter on the logs scan is pushed down as a min/max bound.
+    An equi-join on the contract (one range row per contract) plus a filter.
+    `block_bounds` = (lowest from_block, highest to_block) of the ranges:
+    given as numbers, the block filter reaches the Parquet scan and row groups
+    outside the ranges are skipped; without them the bounds are scalar
+    subqueries, which filter the same rows but only after the scan.
     """
-    lo = ranges.select(F.min("from_block")).scalar()
-    hi = ranges.select(F.max("to_block")).scalar()
+    if block_bounds is not None:
+        lo, hi = (F.lit(int(b)) for b in block_bounds)
+    else:
+        lo = ranges.select(F.min("from_block")).scalar()
+        hi = ranges.select(F.max("to_block")).scalar()
     cut = logs.filter((F.col("block_number") > lo) & (F.col("block_number") <= hi))
     cut = cut.withColumn("_contract", normalize_address("address"))
     j = cut.join(ranges, cut["_contract"] == ranges["contract_address"], "inner")

@@ -121,6 +121,12 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rejects(ingest.decode_logs(timed))
 
 
+def _bounds(ranges: DataFrame) -> tuple[int, int] | None:
+    """Lowest from_block and highest to_block of a ranges table (one row per contract)."""
+    lo, hi = ranges.agg(F.min("from_block"), F.max("to_block")).first()
+    return None if lo is None else (lo, hi)
+
+
 def ingest_since_checkpoint(spark: SparkSession, base_dir: str, head: int = HEAD_BLOCK,
                             lookback: int = 200, chunk: int | None = 9) -> DataFrame:
     """One incremental pass: per contract the logs after its checkpoint, up to `chunk` blocks.
@@ -133,7 +139,7 @@ def ingest_since_checkpoint(spark: SparkSession, base_dir: str, head: int = HEAD
     starts = ingest.checkpoint_starts(inp.table("contracts"), inp.table("block_checkpoints"), head, lookback)
     checkpoint_dir(spark)
     ranges = ingest.block_ranges(starts, head, chunk).checkpoint(eager=True)
-    selected = ingest.logs_in_ranges(inp.table("chain_logs"), ranges)
+    selected = ingest.logs_in_ranges(inp.table("chain_logs"), ranges, _bounds(ranges))
     counts = (
         selected.select("contract_address", "tx_hash", F.coalesce("log_index", F.lit(0)).alias("li"))
         .distinct()
@@ -174,7 +180,7 @@ def backfill_to_head(spark: SparkSession, base_dir: str, head: int = HEAD_BLOCK,
         ranges = ingest.block_ranges(now, head, step).checkpoint(eager=True)
         if ranges.isEmpty():
             break
-        selected = ingest.logs_in_ranges(inp.table("chain_logs"), ranges)
+        selected = ingest.logs_in_ranges(inp.table("chain_logs"), ranges, _bounds(ranges))
         out = run.write(run.decode(selected.drop("contract_address", "from_block", "to_block")))
         appended.extend(out[k] for k in ("swaps", "transfers") if k in out)
         run.advance_checkpoints(ranges)
