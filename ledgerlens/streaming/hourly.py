@@ -101,5 +101,15 @@ def stream_hourly_volume(spark: SparkSession, base_dir: str, folder: str, latene
     return writer.start()
 
 
+ROLLUP_SCHEMA = (
+    "hour_bucket timestamp, token_address string, swap_count bigint, volume_usd decimal(38,6), "
+    "unique_wallets bigint, avg_size double, max_size decimal(28,6), part_date date"
+)
+
+
 def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/hourly_volume").select(*rollups.HOURLY_COLUMNS)
+    """The rollup the stream keeps under `folder`; empty until a batch has written rows."""
+    path = f"{folder}/hourly_volume"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ROLLUP_SCHEMA).select(*rollups.HOURLY_COLUMNS)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*rollups.HOURLY_COLUMNS)
