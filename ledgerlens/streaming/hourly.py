@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import date_bucket
 from ledgerlens.operators import rollups, staging, warehouse
+from ledgerlens.schemas import USD_SUM
 from ledgerlens.sources.sinks import overwrite_partitions
 from ledgerlens.sources.storage import path_exists
 from ledgerlens.streaming.sources import stream_table
@@ -113,3 +114,78 @@ def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], ROLLUP_SCHEMA).select(*rollups.HOURLY_COLUMNS)
     return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*rollups.HOURLY_COLUMNS)
+
+
+# Native windowed variant ----------------------------------------------------------
+
+
+def windowed_hourly_volume(swaps: DataFrame, lateness_seconds: int = 30 * 86400) -> DataFrame:
+    """Hourly volume of a stream of raw swaps as two chained watermarked aggregations.
+
+    The first keeps the lowest-id copy of each (tx_hash, log_index) with
+    min_by, grouped with the event time (a copy of an event carries its block
+    time), so the choice is the batch staging's whatever the arrival order
+    within a micro-batch. The second sums the surviving swaps in one-hour
+    tumbling windows, with distinct wallets as the size of a set. Both keep
+    their state in the state store until the watermark (largest event time
+    minus the lateness) passes, so state is bounded by the lateness window.
+    In append mode a window is emitted once closed, exactly once.
+    """
+    staged = staging.normalize_columns(staging.require_columns(swaps), staging.SWAP_ADDRESSES)
+    watermarked = staged.withWatermark("event_timestamp", f"{int(lateness_seconds)} seconds")
+    first = watermarked.groupBy("tx_hash", "log_index", "event_timestamp").agg(
+        F.min_by(F.struct("sender_address", "token0_address", "usd_value"), "id").alias("_row")
+    )
+    facts = first.select(
+        "event_timestamp",
+        F.col("_row.sender_address").alias("wallet_address"),
+        F.col("_row.token0_address").alias("token_in_address"),
+        F.coalesce(F.col("_row.usd_value"), F.lit(0).cast("decimal(28,6)")).cast("decimal(28,6)").alias("amount_usd"),
+    )
+    g = facts.groupBy(F.window("event_timestamp", "1 hour").alias("_window"), "token_in_address").agg(
+        F.count(F.lit(1)).alias("swap_count"),
+        F.sum("amount_usd").cast(USD_SUM).alias("volume_usd"),
+        F.size(F.collect_set("wallet_address")).cast("bigint").alias("unique_wallets"),
+        F.max("amount_usd").alias("max_size"),
+    )
+    return g.select(
+        F.col("_window.start").alias("hour_bucket"),
+        F.col("token_in_address").alias("token_address"),
+        "swap_count",
+        "volume_usd",
+        "unique_wallets",
+        (F.col("volume_usd").cast("double") / F.col("swap_count")).alias("avg_size"),
+        "max_size",
+    )
+
+
+def stream_hourly_volume_windowed(spark: SparkSession, base_dir: str, folder: str,
+                                  lateness_seconds: int = 30 * 86400,
+                                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                                  processing_time: str = "15 seconds"):
+    """Start the native windowed stream into `folder`; returns the StreamingQuery.
+
+    Closed windows are appended to `folder`/hourly_volume; progress and the
+    aggregation state live in `folder`/_stream_checkpoint, so a restart
+    resumes with its open windows intact. Windows within the lateness of the
+    newest event stay open until later events move the watermark past them.
+    """
+    source = stream_table(spark, base_dir, "raw_swaps", max_files_per_trigger)
+    writer = (
+        windowed_hourly_volume(source, lateness_seconds)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{folder}/hourly_volume")
+        .option("checkpointLocation", f"{folder}/_stream_checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_windowed_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The closed windows the native stream has written under `folder`."""
+    path = f"{folder}/hourly_volume"
+    schema = ROLLUP_SCHEMA.rsplit(", part_date", 1)[0]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*rollups.HOURLY_COLUMNS)

@@ -62,8 +62,8 @@ def test_merge_rerun_changes_nothing(spark):
     assert once == _rows(warehouse.fact_swaps(inp.staged_swaps).select(*spark.read.parquet(path).drop("event_date").columns))
 
 
-def _land_in_parts(spark, src_base, parts):
-    """A copy of the tables whose raw_swaps arrives as `parts` files, split by load time."""
+def _land_in_parts(spark, src_base, parts, by="id"):
+    """A copy of the tables whose raw_swaps arrives as `parts` files, split on column `by`."""
     import os
     import shutil
 
@@ -72,16 +72,19 @@ def _land_in_parts(spark, src_base, parts):
         if f.endswith(".parquet") and f != "raw_swaps.parquet":
             os.symlink(os.path.join(src_base, f), os.path.join(base, f))
     raw = spark.read.parquet(os.path.join(src_base, "raw_swaps.parquet"))
-    cuts = raw.approxQuantile("id", [i / parts for i in range(1, parts)], 0.0)
+    order = F.unix_micros(by) if by == "event_timestamp" else F.col(by)
+    raw = raw.withColumn("_order", order)
+    cuts = raw.approxQuantile("_order", [i / parts for i in range(1, parts)], 0.0)
     bounds = [None, *cuts, None]
     staging_dir = tempfile.mkdtemp(prefix="parts-")
     files = []
     for i in range(parts):
         part = raw
         if bounds[i] is not None:
-            part = part.filter(F.col("id") > bounds[i])
+            part = part.filter(F.col("_order") > bounds[i])
         if bounds[i + 1] is not None:
-            part = part.filter(F.col("id") <= bounds[i + 1])
+            part = part.filter(F.col("_order") <= bounds[i + 1])
+        part = part.drop("_order")
         out = os.path.join(staging_dir, str(i))
         part.coalesce(1).write.parquet(out)
         files.append(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")))
@@ -147,3 +150,29 @@ def test_empty_first_append_creates_a_readable_table(spark):
     stored = spark.read.parquet(path)
     assert sorted(r.block_bucket for r in stored.collect()) == [0, 1]
     assert stored.select("id").distinct().count() == 2
+
+
+def test_windowed_stream_closed_windows_match_batch(spark):
+    from ledgerlens.plans import rollups
+    from ledgerlens.streaming import hourly
+
+    # Files land in event-time order, as a live chain delivers them; copies of an
+    # event share its time, so they land together and none is behind the watermark.
+    base, land = _land_in_parts(spark, support.data_dir("odd"), 3, by="event_timestamp")
+    folder = tempfile.mkdtemp(prefix="hourly-windowed-")
+    day = 86400
+    land(0)
+    land(1)
+    hourly.stream_hourly_volume_windowed(spark, base, folder, day, max_files_per_trigger=1).awaitTermination()
+    land(2)
+    hourly.stream_hourly_volume_windowed(spark, base, folder, day, max_files_per_trigger=1).awaitTermination()
+    streamed = hourly.read_windowed_rollup(spark, folder)
+    rows = support.rows_of_spark(streamed, streamed.columns)
+    keys = [(r[0], r[1]) for r in rows]
+    assert len(keys) == len(set(keys)) and rows
+    # Every window the stream closed equals the batch rollup; those within a day
+    # of the newest event are still open.
+    last = max(k[0] for k in keys)
+    expected = rollups.hourly_volume(spark, base).filter(F.col("hour_bucket") <= F.lit(last))
+    support.assert_same_rows(rows, support.rows_of_spark(expected, streamed.columns))
+    assert len(rows) > 0.9 * rollups.hourly_volume(spark, base).count()
