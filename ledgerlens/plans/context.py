@@ -82,6 +82,19 @@ class Inputs:
             self.__dict__["_facts_shared"] = True
         return self
 
+    def share_staged(self) -> "Inputs":
+        """Stage the raw swaps and transfers once for a job that builds several layers on them.
+
+        Facts, dimensions and the checks on them each read the staged rows
+        with their own columns, so without this each would deduplicate the
+        raw tables again. Call it before anything derived is used.
+        """
+        if not self.__dict__.get("_staged_shared"):
+            self.__dict__["staged_swaps"] = self.written(self.staged_swaps, "shared_staged_swaps")
+            self.__dict__["staged_transfers"] = self.written(self.staged_transfers, "shared_staged_transfers")
+            self.__dict__["_staged_shared"] = True
+        return self
+
     def written(self, df: DataFrame, name: str) -> DataFrame:
         """`df` written once as Parquet to a run folder on shared storage and read back.
 

@@ -107,7 +107,7 @@ def before_after(spark: SparkSession, base_dir: str, event_time="2025-04-01 00:0
 
 def apply_segments(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Write segments and RFM scores back onto the wallet dimension (rewritten in full)."""
-    inp = Inputs(spark, base_dir)
+    inp = Inputs(spark, base_dir).share_staged()
     rfm = analyses.wallet_rfm_frame(inp, as_of)
     feats = segments.rfm_features(rfm)
     segs = analyses.wallet_segments_frame(inp, as_of)

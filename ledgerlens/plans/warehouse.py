@@ -87,7 +87,7 @@ def build_fact_transfers(spark: SparkSession, base_dir: str, check: bool = True,
 
 def build_dim_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every wallet seen in swaps or transfers with activity span and swap totals; replaced in full."""
-    inp = Inputs(spark, base_dir)
+    inp = Inputs(spark, base_dir).share_staged()
     stored, _ = replace_snapshot(inp.dim_wallets, inp.run_folder("dim_wallets"))
     return stored
 
@@ -167,7 +167,7 @@ def apply_retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int =
 
 def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys repeated in the facts or dimensions."""
-    inp = Inputs(spark, base_dir)
+    inp = Inputs(spark, base_dir).share_staged()
     return quality.union_all([
         quality.check_unique(inp.fact_swaps, "swap_id", "fact_swaps"),
         quality.check_unique(inp.fact_transfers, "transfer_id", "fact_transfers"),
@@ -178,7 +178,7 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL counts in the required columns of the facts and dimensions."""
-    inp = Inputs(spark, base_dir)
+    inp = Inputs(spark, base_dir).share_staged()
     return quality.union_all([
         quality.check_not_null(
             inp.fact_swaps, ["swap_id", "wallet_address", "amount_usd", "event_timestamp"], "fact_swaps"
@@ -209,7 +209,7 @@ def check_non_negative_usd(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_wallet_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     """Swap-fact wallets missing from the wallet dimension."""
-    inp = Inputs(spark, base_dir)
+    inp = Inputs(spark, base_dir).share_staged()
     return quality.check_relationships(inp.fact_swaps, inp.dim_wallets)
 
 
