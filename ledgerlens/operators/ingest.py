@@ -106,8 +106,12 @@ def size_bucket(usd) -> F.Column:
     return F.when(usd >= WHALE_USD, "whale").when(usd >= LARGE_USD, "large").otherwise("standard")
 
 
-def swaps_from_logs(decoded: DataFrame, pools: DataFrame, registry: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Decoded Swap logs -> priced, size-labelled raw swap rows."""
+def swaps_from_logs(decoded: DataFrame, pools: DataFrame, registry: DataFrame, quotes: DataFrame,
+                    fill_zero: bool = False) -> DataFrame:
+    """Decoded Swap logs -> priced, size-labelled raw swap rows.
+
+    An unpriced sold token leaves usd_value NULL, or 0 with `fill_zero`.
+    """
     s = decoded.filter((F.col("event_name") == "Swap") & F.col("reason").isNull() & F.col("_t1").isNotNull())
     p = pools.select(
         normalize_address("pool_address").alias("contract_address"),
@@ -133,7 +137,7 @@ def swaps_from_logs(decoded: DataFrame, pools: DataFrame, registry: DataFrame, q
         "_sold_amount": F.when(sold0, F.col("amount0")).otherwise(F.col("amount1")),
     })
     s = s.join(price.withColumnRenamed("token_address", "_sold_token"), "_sold_token", "left")
-    usd = to_usd(F.col("_sold_amount"), F.col("price_usd"))
+    usd = to_usd(F.col("_sold_amount"), F.col("price_usd"), fill_zero)
     return s.select(
         "tx_hash", "log_index", "block_number",
         F.col("contract_address").alias("pool_address"),
@@ -145,11 +149,12 @@ def swaps_from_logs(decoded: DataFrame, pools: DataFrame, registry: DataFrame, q
 
 
 def transfers_from_logs(decoded: DataFrame, registry: DataFrame, quotes: DataFrame,
-                        labels: DataFrame, min_usd: float = MIN_TRANSFER_USD) -> DataFrame:
+                        labels: DataFrame, min_usd: float = MIN_TRANSFER_USD, fill_zero: bool = False) -> DataFrame:
     """Decoded Transfer logs -> priced raw transfer rows worth at least `min_usd`.
 
     direction is in/out relative to wallets labelled tracked; is_exchange
-    when either party is labelled exchange.
+    when either party is labelled exchange. With `fill_zero` an unpriced
+    transfer is worth 0 (and so falls below `min_usd`) instead of NULL.
     """
     from ledgerlens.operators.transfers import labelled_wallets, tag_direction
 
@@ -168,7 +173,7 @@ def transfers_from_logs(decoded: DataFrame, registry: DataFrame, quotes: DataFra
         scale_raw_amount(F.col("amount_raw"), F.col("decimals")).alias("amount"),
         "price_usd", "event_timestamp",
     )
-    t = t.withColumn("usd_value", to_usd(F.col("amount"), F.col("price_usd"))).filter(
+    t = t.withColumn("usd_value", to_usd(F.col("amount"), F.col("price_usd"), fill_zero)).filter(
         F.col("usd_value") >= F.lit(min_usd)
     )
     t = tag_direction(t, labelled_wallets(labels, "tracked"))

@@ -71,3 +71,19 @@ def test_facts_or_raw_prefers_stored(spark):
     stored.write.parquet(path)
     raw = read_table(spark, support.data_dir("odd"), "raw_swaps")
     assert facts_or_raw(spark, path, raw).columns == ["swap_id", "wallet_address", "amount_usd"]
+
+
+def test_swap_pricing_fill_zero_only_touches_unpriced(spark):
+    from ledgerlens.operators import ingest
+    from ledgerlens.plans.context import Inputs
+
+    inp = Inputs(spark, support.data_dir("odd"))
+    routed = ingest.route_logs(inp.table("chain_logs"), inp.table("contracts"))
+    decoded = ingest.decode_logs(ingest.attach_block_time(routed, inp.table("chain_blocks")))
+    args = (decoded, inp.table("pools"), inp.registry, inp.table("price_quotes"))
+    plain = {(r.tx_hash, r.log_index): r.usd_value for r in ingest.swaps_from_logs(*args).collect()}
+    filled = {(r.tx_hash, r.log_index): r.usd_value for r in ingest.swaps_from_logs(*args, fill_zero=True).collect()}
+    assert plain.keys() == filled.keys()
+    assert any(v is None for v in plain.values())
+    for k, v in plain.items():
+        assert filled[k] == (Decimal(0) if v is None else v)
