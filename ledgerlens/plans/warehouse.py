@@ -149,17 +149,27 @@ def classify_mint_burn(spark: SparkSession, base_dir: str) -> DataFrame:
     return transfers.classify_mint_burn(Inputs(spark, base_dir).fact_transfers)
 
 
-def apply_retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
-    """Keep the last `days` of swap facts: whole older event-date partitions are
-    dropped from the stored table, and the boundary day is filtered by time."""
-    inp = Inputs(spark, base_dir)
-    _, path = store_fact_swaps(inp)
+def retain_recent(spark: SparkSession, path: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Apply retention to swap facts stored at `path` (partitioned by event_date).
+
+    Whole event-date partitions older than the cut-off are deleted, a metadata
+    operation on the file system that reads no rows; the boundary day is
+    filtered by time when read. Returns the facts kept.
+    """
     cutoff = as_timestamp(as_of) - dt.timedelta(days=days)
     drop_partitions_before(spark, path, "event_date", cutoff.date())
     kept = spark.read.parquet(path)
     return kept.filter(F.col("event_date") >= F.lit(cutoff.date())).filter(
         F.col("event_timestamp") >= ts_lit(cutoff)
-    ).select("swap_id", "event_timestamp", "amount_usd")
+    )
+
+
+def apply_retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Keep the last `days` of swap facts: build the stored facts, then drop their
+    older event-date partitions."""
+    inp = Inputs(spark, base_dir)
+    _, path = store_fact_swaps(inp)
+    return retain_recent(spark, path, as_of, days).select("swap_id", "event_timestamp", "amount_usd")
 
 
 # Data tests ----------------------------------------------------------------------
