@@ -87,3 +87,30 @@ def test_swap_pricing_fill_zero_only_touches_unpriced(spark):
     assert any(v is None for v in plain.values())
     for k, v in plain.items():
         assert filled[k] == (Decimal(0) if v is None else v)
+
+
+def test_refresh_carries_a_rollup_across_a_column_change(spark):
+    from ledgerlens.functions import date_bucket
+    from ledgerlens.operators import rollups, staging, warehouse
+    from ledgerlens.plans import incremental as inc
+    from ledgerlens.plans.context import Inputs
+    from ledgerlens.sources.sinks import write_partitioned
+
+    inp = Inputs(spark, support.data_dir("odd"))
+    cutoff = inc.CUTOFF
+    old_facts = warehouse.fact_swaps(staging.stage_swaps(inp.raw_swaps.filter(F.col("created_at") < F.lit(cutoff))))
+    # The stored rollup is an older shape: no max_size yet, and a column since removed.
+    older = rollups.hourly_volume(old_facts).drop("max_size").withColumn("legacy", F.lit(1))
+    path = os.path.join(tempfile.mkdtemp(prefix="reshape-"), "hourly")
+    write_partitioned(older.withColumn("part_date", date_bucket("hour_bucket")), path, by="part_date")
+    out = inc.refresh_rollup(spark, path, old_facts, inp.fact_swaps, "hour", inc._landed_facts(inp, cutoff))
+    assert out.columns == rollups.HOURLY_COLUMNS
+    full = {(r.hour_bucket, r.token_address): r for r in rollups.hourly_volume(inp.fact_swaps).collect()}
+    got = out.collect()
+    assert {(r.hour_bucket, r.token_address) for r in got} == set(full)
+    recomputed = [r for r in got if r.max_size is not None]
+    assert recomputed and all(r == full[(r.hour_bucket, r.token_address)] for r in recomputed)
+    kept = [r for r in got if r.max_size is None]
+    assert all(r.swap_count == full[(r.hour_bucket, r.token_address)].swap_count for r in kept)
+    # Every partition was rewritten in the new shape.
+    assert spark.read.parquet(path).drop("part_date").columns == rollups.HOURLY_COLUMNS
