@@ -24,6 +24,22 @@ def stream_hourly_volume(spark: SparkSession, base_dir: str, folder: str | None
     return hourly.read_rollup(spark, folder)
 
 
+def stream_hourly_volume_closed(spark: SparkSession, base_dir: str, folder: str | None = None,
+                                lateness_seconds: int = 30 * 86400) -> DataFrame:
+    """Run the native windowed hourly stream until caught up; return the windows it has closed.
+
+    A window closes once the watermark, the newest event time less the
+    lateness, passes its end; later windows stay open in the state store
+    and are emitted by later runs as newer events arrive. Pass the same
+    `folder` again to resume.
+    """
+    inp = Inputs(spark, base_dir)
+    folder = folder or inp.run_folder("stream_hourly_volume_closed")
+    q = hourly.stream_hourly_volume_windowed(spark, base_dir, folder, lateness_seconds)
+    q.awaitTermination()
+    return hourly.read_windowed_rollup(spark, folder)
+
+
 def stream_ingest_logs(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Run log ingest as a stream until caught up; return the ingested swaps and transfers."""
     inp = Inputs(spark, base_dir)
