@@ -114,3 +114,17 @@ def test_refresh_carries_a_rollup_across_a_column_change(spark):
     assert all(r.swap_count == full[(r.hour_bucket, r.token_address)].swap_count for r in kept)
     # Every partition was rewritten in the new shape.
     assert spark.read.parquet(path).drop("part_date").columns == rollups.HOURLY_COLUMNS
+
+
+def test_weeks_start_on_monday(spark):
+    from ledgerlens.operators import rollups
+
+    # Made-up swaps either side of the week boundary: Sunday 2025-03-09 23:59:59 and Monday 00:00.
+    facts = spark.createDataFrame(
+        [("w1", "t", Decimal("1.000000"), dt.datetime(2025, 3, 9, 23, 59, 59)),
+         ("w2", "t", Decimal("2.000000"), dt.datetime(2025, 3, 10, 0, 0, 0)),
+         ("w2", "t", Decimal("4.000000"), dt.datetime(2025, 3, 16, 23, 0, 0))],
+        "wallet_address string, token_in_address string, amount_usd decimal(28,6), event_timestamp timestamp",
+    )
+    got = {r.week_start: (r.swap_count, r.volume_usd, r.unique_wallets) for r in rollups.weekly_volume(facts).collect()}
+    assert got == {dt.date(2025, 3, 3): (1, Decimal("1.000000"), 1), dt.date(2025, 3, 10): (2, Decimal("6.000000"), 1)}
