@@ -33,6 +33,7 @@ def protocol_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily protocol health with its 0-100 score; replaces the health table in full."""
     inp = Inputs(spark, base_dir)
     stored, _ = replace_snapshot(protocol_health_frame(inp), inp.run_folder("protocol_health"))
+    inp.release()
     return stored
 
 
@@ -174,6 +175,7 @@ def wallet_segments(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFram
     """Segment every active wallet; replaces the wallet segment table in full."""
     inp = Inputs(spark, base_dir)
     stored, _ = replace_snapshot(wallet_segments_frame(inp, as_of), inp.run_folder("wallet_segments"))
+    inp.release()
     return stored
 
 
@@ -212,4 +214,5 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
             report.append((name, stored.count() if published else 0, published))
         except Exception:  # one analysis failing must not skip the rest
             report.append((name, None, False))
+    inp.release()
     return spark.createDataFrame(report, "result string, row_count bigint, published boolean")

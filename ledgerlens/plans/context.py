@@ -10,6 +10,7 @@ from ledgerlens import session
 from ledgerlens.operators import staging, warehouse
 from ledgerlens.sources import read_table
 from ledgerlens.sources.registry import token_registry
+from ledgerlens.sources.storage import remove_scratch
 
 AS_OF = "2025-05-01 00:00:00"
 
@@ -24,6 +25,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = session.configure(spark)
         self.base_dir = base_dir
+        self._scratch: list[str] = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -103,7 +105,22 @@ class Inputs:
         """
         path = self.run_folder(name)
         df.write.parquet(path)
+        self._scratch.append(path)
         return self.spark.read.parquet(path)
 
+    def release(self) -> None:
+        """Delete the intermediates this run wrote with `written`.
+
+        For jobs whose result is a table they have already written and read
+        back: nothing they return depends on the intermediates any more. The
+        shared layers are forgotten too, so a later use rebuilds them.
+        """
+        for path in self._scratch:
+            remove_scratch(self.spark, path)
+        self._scratch = []
+        for name in ("staged_swaps", "staged_transfers", "fact_swaps", "fact_transfers",
+                     "dim_wallets", "dim_tokens", "_facts_shared", "_staged_shared"):
+            self.__dict__.pop(name, None)
+
     def run_folder(self, job: str) -> str:
         return session.run_folder(self.spark, job)

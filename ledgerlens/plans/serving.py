@@ -113,6 +113,7 @@ def apply_segments(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame
     segs = analyses.wallet_segments_frame(inp, as_of)
     updated = segments.apply_segments(inp.dim_wallets, segs, feats)
     stored, _ = replace_snapshot(updated, inp.run_folder("dim_wallets"))
+    inp.release()
     return stored.select("wallet_address", "total_swaps", "segment", "rfm_score")
 
 

@@ -89,6 +89,7 @@ def build_dim_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every wallet seen in swaps or transfers with activity span and swap totals; replaced in full."""
     inp = Inputs(spark, base_dir).share_staged()
     stored, _ = replace_snapshot(inp.dim_wallets, inp.run_folder("dim_wallets"))
+    inp.release()
     return stored
 
 

@@ -43,3 +43,10 @@ def drop_partitions_before(spark: SparkSession, table_path: str, column: str, cu
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder the calling job created earlier in the same run."""
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -90,3 +90,20 @@ def test_run_analyses_publishes_every_result(spark):
         assert spark.table(name).count() == r.row_count
     assert report["protocol_health"].row_count == analyses.protocol_health(spark, base).count()
     assert report["token_flows"].row_count == analyses.token_flows(spark, base).count()
+
+
+def test_snapshot_jobs_remove_their_intermediates(spark):
+    out = tempfile.mkdtemp(prefix="outputs-")
+    old = spark.conf.get("spark.ledgerlens.output.dir", None)
+    spark.conf.set("spark.ledgerlens.output.dir", out)
+    try:
+        stored = analyses.protocol_health(spark, support.data_dir("odd"))
+        assert stored.count() > 0
+    finally:
+        if old is None:
+            spark.conf.unset("spark.ledgerlens.output.dir")
+        else:
+            spark.conf.set("spark.ledgerlens.output.dir", old)
+    leftovers = glob.glob(os.path.join(out, "shared_fact_swaps", "*", "*.parquet"))
+    assert leftovers == []
+    assert glob.glob(os.path.join(out, "protocol_health", "*", "*.parquet"))
