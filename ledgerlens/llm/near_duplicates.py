@@ -6,9 +6,10 @@ cells, so two sets that differ in one cell of a part at most still share a
 signature there. The number of parts follows the set size: sets are grouped into
 size bands, and a set also signs for the next band if a partner may fall into it.
 
-Two sets at the threshold agree in a part with a chance of about 0.6, and there are
-PARTS parts, so fewer than one such pair in a billion goes unseen. Every candidate
-is verified on the full sets.
+Candidates share two signatures or more, which leaves out most texts that only have a
+common line. Two sets at the threshold agree in a part with a chance of about 0.6, and
+there are PARTS parts, so about one such pair in three million goes unseen, and far
+fewer of those above it. Every candidate is verified on the full sets.
 
 Copies are one node. Candidates inside a group that shares a signature first link
 to one member; only members that are then still in different components are
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from ledgerlens import session
 from ledgerlens.llm import words as w
 
-PARTS = 24
+PARTS = 20
+SHARED = 2
 _SIDES = ((0, 1), (0, 2), (1, 2))
 
 
@@ -114,9 +116,14 @@ def near_duplicate_groups(
     nodes = sets.filter("code IS NOT NULL").groupBy("code", "n").agg(F.min("doc").alias("node"))
     nodes = nodes.filter("node IS NOT NULL")
     firsts = sets.join(nodes.select(F.col("code"), F.col("node").alias("doc")), ["code", "doc"], "left_semi")
-    signed = firsts.select(F.col("doc").alias("node"), "n", F.explode("signed").alias("signature"))
+    signed = firsts.select(F.col("doc").alias("node"), F.explode("signed").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    members = signed.join(shared.select("signature"), "signature").distinct().checkpoint()
+    path = session.run_folder(spark, "near_duplicate_members")
+    signed.join(shared.select("signature"), "signature").write.parquet(path)
+    members = spark.read.parquet(path)
+    often = members.groupBy("node").count().filter(F.col("count") >= SHARED).select("node")
+    sizes = nodes.groupBy("node").agg(F.max("n").alias("n"))
+    members = members.join(often.join(sizes, "node"), "node").distinct()
 
     def features(batches):
         for batch, texts in w.blocks(batches, "text"):
@@ -137,9 +144,14 @@ def near_duplicate_groups(
     def near(n, m):
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
+    def paired(found, a, b):
+        """Pairs of nodes that share enough signatures."""
+        pairs = found.groupBy(F.col(a).alias("a"), F.col(b).alias("b")).count()
+        return pairs.filter(F.col("count") >= SHARED).select("a", "b")
+
     centre = members.groupBy("signature").agg(F.min(F.struct("node", "n")).alias("c"))
     spokes = members.join(centre, "signature").filter((F.col("node") > F.col("c.node")) & near(F.col("n"), F.col("c.n")))
-    links = verified(spokes.select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    links = verified(paired(spokes, "c.node", "node")).checkpoint()
     roots = components(links)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
@@ -148,7 +160,7 @@ def near_duplicate_groups(
     rest = a.join(b, "signature").filter(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & near(F.col("a.n"), F.col("b.n"))
     )
-    more = verified(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    more = verified(paired(rest, "a.node", "b.node"))
     roots = components(links.union(more))
     named = nodes.join(roots, "node", "left").select("code", "n", F.coalesce("root", "node").alias("root"))
     out = sets.select("doc", "n", "code").join(named, ["code", "n"], "left")
