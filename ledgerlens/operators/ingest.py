@@ -40,6 +40,24 @@ def normalize_contracts(contracts: DataFrame) -> DataFrame:
     ).dropDuplicates(["contract_address", "topic0"])
 
 
+def label_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every log with its `route`: Swap or Transfer by (address, topic0), else unrouted.
+
+    Repeated logs stay. An emitter registered for both is a Swap.
+    """
+    known = contracts.filter(F.col("event_name").isin("Swap", "Transfer")).groupBy(
+        normalize_address("address").alias("_address"), normalize_address("topic0").alias("_topic")
+    ).agg(F.min("event_name").alias("_route"))
+    out = logs.withColumns({
+        "address": normalize_address("address"), "_first": normalize_address(F.try_element_at("topics", F.lit(1)))
+    })
+    match = (F.col("address") == F.col("_address")) & (F.col("_first") == F.col("_topic"))
+    return out.join(known, match, "left").select(
+        "block_number", "tx_hash", "log_index", "address", "topics", "data",
+        F.coalesce("_route", F.lit("unrouted")).alias("route"),
+    )
+
+
 def route_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Registered logs labelled Swap or Transfer by (address, topic0); one row per
     (tx_hash, log_index), a NULL index read as 0."""
@@ -102,6 +120,13 @@ def rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
+def unfit_swaps(decoded: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Decoded swaps with a sender whose amounts are too large for a row, as rejects with their data."""
+    fine = decoded.filter((F.col("event_name") == "Swap") & F.col("reason").isNull() & F.col("_t1").isNotNull())
+    lost = fine.join(swaps.select("tx_hash", "log_index"), ["tx_hash", "log_index"], "left_anti")
+    return rejects(lost.withColumn("reason", F.lit("overflow")))
+
+
 def size_bucket(usd) -> F.Column:
     return F.when(usd >= WHALE_USD, "whale").when(usd >= LARGE_USD, "large").otherwise("standard")
 

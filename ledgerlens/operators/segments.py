@@ -84,9 +84,9 @@ def cluster_wallets(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
 
     Clusters are numbered by descending f_volume of their centre, so id 1 is
     the second-highest volume cluster. Fewer than k wallets give no rows;
-    wallets with a NaN feature cannot be placed and are left out. Lloyd
-    iterations run to convergence, so each centre is the mean of its wallets
-    and each wallet is nearest its own centre.
+    wallets with a NaN feature cannot be placed and get a NULL cluster. The
+    best start is run again until it converges, so each centre is the mean of
+    its wallets and each wallet is nearest its own centre.
     """
     spark = features.sparkSession
     finite = features.filter(
@@ -98,15 +98,21 @@ def cluster_wallets(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
         n = vec.count()
         if n < k:
             return spark.createDataFrame([], "wallet_address string, cluster_id int, centre_distance double")
-        def fit(i):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
-            return model.summary.trainingCost, i, model
+
+        def run(i, iterations, tol):
+            return KMeans(k=k, seed=seed + i, maxIter=iterations, tol=tol, initMode="k-means||").fit(vec)
+
+        def cost(i):
+            return run(i, max_iter, 1e-4).summary.trainingCost, i
 
         # The restarts are independent Spark jobs over the cached features;
         # submitting them from threads lets the scheduler run them side by side.
         with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
-            fits = list(pool.map(fit, range(restarts)))
-        model = min(fits, key=lambda f: (f[0], f[1]))[2]
+            best = min(pool.map(cost, range(restarts)))[1]
+        model = run(best, max_iter, 0.0)
+        while model.summary.numIter >= max_iter:
+            max_iter *= 4
+            model = run(best, max_iter, 0.0)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         order = sorted(range(len(centres)), key=lambda i: -centres[i][2])
         renumber = {old: new for new, old in enumerate(order)}
@@ -122,7 +128,10 @@ def cluster_wallets(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
         dist = F.sqrt(
             sum((F.col("x")[i] - F.col(f"c{i}")) ** 2 for i in range(3))
         )
-        return j.select("wallet_address", "cluster_id", dist.alias("centre_distance"))
+        unplaced = features.filter(F.isnan("f_recency") | F.isnan("f_frequency") | F.isnan("f_volume")).select(
+            "wallet_address", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("centre_distance")
+        )
+        return j.select("wallet_address", "cluster_id", dist.alias("centre_distance")).unionByName(unplaced)
     finally:
         vec.unpersist()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from ledgerlens.sources.sinks import replace_snapshot
 
 def daily_gini(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily Gini coefficient of per-wallet swap volume."""
-    # The rank branches read the facts with different columns; build them once.
-    return health.daily_gini(Inputs(spark, base_dir).share_facts().fact_swaps).drop("gini")
+    return health.daily_gini(Inputs(spark, base_dir).fact_swaps).drop("gini")
 
 
 def daily_whale_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,11 +198,10 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
     Returns one row per result: its row count and whether it was published.
     """
     inp = Inputs(spark, base_dir)
-    inp.share_facts()
     folder = inp.run_folder("analyses")
     builders = {
         "wallet_segments": lambda: wallet_segments_frame(inp, as_of),
-        "volume_anomalies": lambda: volume_anomalies_frame(inp, as_of),
+        "volume_anomalies": lambda: volume_anomalies_frame(inp.share_facts(), as_of),
         "token_flows": lambda: token_flows_frame(inp, as_of),
         "protocol_health": lambda: protocol_health_frame(inp),
     }
@@ -213,6 +213,7 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
                 stored.createOrReplaceTempView(name)
             report.append((name, stored.count() if published else 0, published))
         except Exception:  # one analysis failing must not skip the rest
+            logging.getLogger(__name__).exception("analysis %s failed", name)
             report.append((name, None, False))
     inp.release()
     return spark.createDataFrame(report, "result string, row_count bigint, published boolean")

@@ -56,11 +56,14 @@ class IngestRun:
         )
         out["events"] = append_new_events(env, self.path("raw_events"), loaded_at=self.loaded_at)
         rej = ingest.rejects(decoded.filter(F.col("event_name").isin(*kinds)))
+        if swaps is not None:
+            rej = rej.unionByName(ingest.unfit_swaps(decoded, swaps))
         out["rejects"] = append_new_events(rej, self.path("ingest_rejects"), loaded_at=self.loaded_at)
         return out
 
     def advance_checkpoints(self, ranges: DataFrame) -> DataFrame:
-        """Set each contract's last block to its range end (even with no logs); others keep theirs."""
+        """Move each contract's last block up to its range end (even with no logs), never back;
+        others keep theirs."""
         path = self.path("block_checkpoints")
         if path_exists(self.spark, path):
             current = self.spark.read.parquet(path)
@@ -72,7 +75,7 @@ class IngestRun:
         new = ranges.select("contract_address", F.col("to_block").alias("_new"))
         merged = current.select("contract_address", "last_block").join(new, "contract_address", "full").select(
             "contract_address",
-            F.coalesce(F.col("_new"), F.col("last_block")).alias("last_block"),
+            F.greatest("_new", "last_block").alias("last_block"),
             F.lit(self.loaded_at).cast("timestamp").alias("updated_at"),
         )
         checkpoint_dir(self.spark)
@@ -86,7 +89,8 @@ def _ingest_all(spark: SparkSession, base_dir: str, kinds) -> tuple[IngestRun, d
     run = IngestRun(inp, inp.run_folder("ingest"))
     decoded = run.decode(inp.table("chain_logs"))
     out = run.write(decoded, kinds)
-    seen = decoded.groupBy("contract_address").agg(F.max("block_number").alias("to_block"))
+    # Contracts whose kind of log was not ingested keep their checkpoint.
+    seen = decoded.filter(F.col("event_name").isin(*kinds)).groupBy("contract_address").agg(F.max("block_number").alias("to_block"))
     run.advance_checkpoints(seen)
     return run, out
 
@@ -113,6 +117,12 @@ def ingest_event_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def route_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chain log labelled Swap, Transfer or unrouted, before any decoding."""
+    inp = Inputs(spark, base_dir)
+    return ingest.label_logs(inp.table("chain_logs"), inp.table("contracts"))
+
+
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered Swap and Transfer logs that cannot become rows, with the reason."""
     inp = Inputs(spark, base_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import rollups, segments, serving
 from ledgerlens.plans import analyses
@@ -96,7 +97,8 @@ def summary_stats(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     inp = Inputs(spark, base_dir)
     health = analyses.protocol_health_frame(inp)
     found = analyses.volume_anomalies_frame(inp, as_of)
-    return serving.summary_stats(health, found, inp.raw_swaps)
+    # Without a day of health the raw swaps give the headline numbers.
+    return serving.summary_stats(None if inp.fact_swaps.isEmpty() else health, found, inp.raw_swaps)
 
 
 def before_after(spark: SparkSession, base_dir: str, event_time="2025-04-01 00:00:00",
@@ -121,8 +123,10 @@ def export_wallets_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wallet segments as a CSV download, in list order."""
     inp = Inputs(spark, base_dir)
     segs = analyses.wallet_segments_frame(inp)
-    ordered = segs.orderBy(segs.rfm_volume.desc_nulls_last(), segs.wallet_address.asc())
-    return export_csv(ordered, inp.run_folder("export_wallets"), serving.SEGMENT_PAGE_COLUMNS)
+    order = [F.col("rfm_volume").desc_nulls_last(), F.col("wallet_address").asc()]
+    written = export_csv(segs.orderBy(*order), inp.run_folder("export_wallets"), serving.SEGMENT_PAGE_COLUMNS)
+    # Files are read back in any order.
+    return written.orderBy(*order)
 
 
 def export_anomalies_csv(spark: SparkSession, base_dir: str) -> DataFrame:

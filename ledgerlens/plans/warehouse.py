@@ -87,12 +87,22 @@ def build_fact_transfers(spark: SparkSession, base_dir: str, check: bool = True,
 
 def build_dim_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every wallet seen in swaps or transfers with activity span and swap totals; replaced in full."""
-    inp = Inputs(spark, base_dir).share_staged()
+    inp = Inputs(spark, base_dir)
     stored, _ = replace_snapshot(inp.dim_wallets, inp.run_folder("dim_wallets"))
-    inp.release()
     return stored
 
 
+def wallet_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last activity of every wallet, with the number, volume and mean size of its swaps."""
+    inp = Inputs(spark, base_dir)
+    found = warehouse.wallet_activity(inp.staged_swaps, inp.staged_transfers)
+    volume = F.coalesce(F.col("total_volume_usd"), F.lit(0)).cast("decimal(38,6)")
+    mean = F.when(F.col("total_swaps") > 0, volume.cast("double") / F.col("total_swaps")).otherwise(F.lit(0.0))
+    return found.select(
+        "wallet_address", "total_swaps", volume.alias("total_volume"), "first_seen", "last_seen", mean.alias("avg_swap_size")
+    )
+
+
 def build_dim_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry tokens with the first time each was seen; replaced in full."""
     inp = Inputs(spark, base_dir)
@@ -192,7 +202,7 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_accepted_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wallet dimension rows with a segment outside the accepted values."""
-    inp = Inputs(spark, base_dir).share_staged()
+    inp = Inputs(spark, base_dir)
     return quality.check_accepted_values(
         inp.dim_wallets, "segment", quality.ACCEPTED_SEGMENTS, "wallet_address"
     )

@@ -6,11 +6,20 @@ what was actually written and the lineage of the computation is cut there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path`. An empty one may have no file to tell its columns; then `schema` does."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+
+
 def replace_snapshot(df: DataFrame, path: str, skip_empty: bool = False) -> tuple[DataFrame, bool]:
     """Replace the table at `path` in full with `df`.
 
@@ -34,7 +43,7 @@ def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> DataF
     """
     spark = df.sparkSession
     df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, df.schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date") -> DataFrame:
@@ -46,7 +55,7 @@ def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date") -> Da
     df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         by
     ).parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, df.schema)
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -80,14 +89,6 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Da
     )
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.limit(1).isEmpty()
-
-
-def null_safe_max(df: DataFrame, column: str):
-    return df.agg(F.max(column)).first()[0]
-
-
 BLOCKS_PER_BUCKET = 100_000
 BUCKET_COLUMN = "block_bucket"
 

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import normalize_address
 from ledgerlens.schemas import TABLES
+from ledgerlens.sources.sinks import read_back
 from ledgerlens.sources.storage import path_exists
 
 
@@ -40,14 +42,15 @@ def facts_or_raw(spark: SparkSession, fact_path: str | None, raw_swaps: DataFram
     token in) and counts a missing USD value as 0, so analyses can run before
     the first fact build. No staging or deduplication happens on that path.
     """
-    if fact_path and path_exists(spark, fact_path):
-        return spark.read.parquet(fact_path)
-    return raw_swaps.select(
+    landed = raw_swaps.select(
         F.col("tx_hash"),
         F.col("log_index"),
-        F.col("sender_address").alias("wallet_address"),
-        F.col("token0_address").alias("token_in_address"),
-        F.col("token1_address").alias("token_out_address"),
+        normalize_address("sender_address").alias("wallet_address"),
+        normalize_address("token0_address").alias("token_in_address"),
+        normalize_address("token1_address").alias("token_out_address"),
         F.coalesce(F.col("usd_value"), F.lit(0).cast("decimal(28,6)")).alias("amount_usd"),
         F.col("event_timestamp"),
     )
+    if fact_path and path_exists(spark, fact_path):
+        return read_back(spark, fact_path, landed.schema)
+    return landed
