@@ -71,7 +71,7 @@ def _repeated_words(codes: Column) -> Column:
 
 
 def rate_quality(
-    documents: DataFrame, text: str = "text", threshold: float = -0.1, trusted: Column | None = None, ngram: int = 1, min_words: int = 10,
+    documents: DataFrame, text: str = "text", threshold: float = -0.3, trusted: Column | None = None, ngram: int = 1, min_words: int = 10,
     max_repeated_percent: int = 20,
 ) -> DataFrame:
     """`documents` with a struct column `quality`: the counts, `base_failed`, `log_ratio` and `kept`.
