@@ -9,7 +9,9 @@ pattern costs no more than its lines.
 
 Variants are only made for lines that can have a near neighbour. One edit leaves the
 first or the last half of a line as it is, so lines that share neither half with
-another line are out before that.
+another line are out before that. From there on only candidates and the lines that go
+are joined, so the texts themselves are shuffled at most twice, and not at all while
+those lists are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import session
 from ledgerlens.llm.expressions import bind, spaced_words
+from ledgerlens.llm.stages import stored
 
 _LAST = 2**63 - 1
 
@@ -28,10 +31,13 @@ def _codes(line: Column) -> Column:
 
 
 def _halves(words: Column) -> Column:
-    """Codes of the first and last half; a line also counts as one with a word too many."""
+    """Codes of the first and last half; a line also counts as one with a word too many.
+
+    Halves have an even number of words, so three lines in four need only two codes.
+    """
     n = F.size(words)
     keys = []
-    for k in (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")):
+    for k in ((F.floor(n / 4) * 2).cast("int"), (F.floor((n - 1) / 4) * 2).cast("int")):
         keys += [F.xxhash64(F.lit(0), k, F.slice(words, 1, k)), F.xxhash64(F.lit(1), k, F.slice(words, -k, k))]
     return F.array_distinct(F.array(*keys))
 
@@ -64,7 +70,7 @@ def drop_repeated_lines(
     spark = session.configure(documents.sparkSession)
     session.checkpoint_dir(spark)
     row = F.xxhash64(F.col(doc), F.col(text))
-    order = F.struct(F.coalesce(F.col(doc).cast("bigint"), F.lit(_LAST)).alias("doc"), F.col("at"))
+    order = F.struct("doc", "at")
     # The row's code is found once per text, not once per line.
     placed = bind(row, lambda r: F.transform(F.split(text, "\n"), lambda x, i: F.struct(r.alias("row"), i.alias("at"), x.alias("line"))))
     cut = documents.select(doc, F.explode(placed).alias("s")).select(doc, "s.*")
@@ -75,27 +81,26 @@ def drop_repeated_lines(
             F.when(n > 0, F.xxhash64(words)).alias("code"), F.when(n >= tolerant_words, _halves(words)).alias("halves")
         )
 
-    path = session.run_folder(spark, "lines")
-    cut.select("row", "at", order.alias("order"), bind(_codes(F.col("line")), described).alias("d")).select(
-        "row", "at", "order", "d.*"
-    ).write.parquet(path)
-    lines = spark.read.parquet(path)
+    place = F.coalesce(F.col(doc).cast("bigint"), F.lit(_LAST)).alias("doc")
+    lines = cut.select("row", "at", place, bind(_codes(F.col("line")), described).alias("d"))
+    lines = stored(lines.select("row", "at", "doc", "d.*").filter("code IS NOT NULL"), "lines")
 
-    firsts = lines.filter("code IS NOT NULL").groupBy("code").agg(F.min(F.struct("order", "row")).alias("f"))
-    firsts = firsts.select("code", F.col("f.order").alias("first"), F.col("f.row").alias("row"))
+    firsts = lines.groupBy("code").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    repeated = stored(firsts.filter("n > 1").select("code", "first"), "repeated_lines")
     halves = lines.select("code", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).filter("low < high")
-    near = halves.join(shared.select("half"), "half").select("code").distinct()
-    wanted = firsts.join(near, "code").groupBy("row").agg(F.collect_set(F.struct("first.at", "code", "first")).alias("wanted"))
+    near = stored(halves.join(stored(shared.select("half"), "shared_halves"), "half").select("code").distinct(), "near_lines")
+    wanted = lines.join(near, "code").groupBy("code").agg(F.min(F.struct(order.alias("first"), "row")).alias("f"))
+    wanted = wanted.groupBy("f.row").agg(F.collect_set(F.struct("f.first.at", "code", "f.first")).alias("wanted"))
 
-    texts = documents.select(row.alias("row"), F.col(text).alias("text")).join(wanted, "row")
+    texts = documents.select(row.alias("row"), F.col(text).alias("text")).join(stored(wanted, "wanted_lines"), "row")
     found = texts.select(
         F.explode(
             bind(F.split("text", "\n"), lambda x: F.transform("wanted", lambda s: F.struct(s.code.alias("code"), s["first"].alias("first"), F.get(x, s["at"]).alias("line"))))
         ).alias("s")
     )
     variants = found.select("s.code", "s.first", F.explode(bind(_codes(F.col("s.line")), _variants)).alias("v"))
-    variants = variants.select("code", "first", "v.*")
+    variants = stored(variants.select("code", "first", "v.*"), "line_variants")
     same_place = variants.groupBy("variant", "place").agg(F.min("first").alias("same"))
     across = same_place.groupBy("variant").agg(
         F.min(F.when(F.col("place") < 0, F.col("same"))).alias("full"), F.min(F.when(F.col("place") >= 0, F.col("same"))).alias("short")
@@ -107,22 +112,19 @@ def drop_repeated_lines(
         .filter(earlier < F.col("first"))
         .select("code")
         .distinct()
-        .withColumn("edited", F.lit(True))
-    )
-    stays = F.col("code").isNull() | ((F.col("order") == F.col("first")) & F.col("edited").isNull())
-    verdicts = (
-        lines.join(firsts.drop("row"), "code", "left")
-        .join(edited, "code", "left")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct("at", stays.alias("stays")))).alias("verdicts"))
     )
-    kept = F.filter(F.split(text, "\n"), lambda x, i: F.get("verdicts", i).stays)
-    removed = F.size(F.filter("verdicts", lambda v: ~v.stays))
+    later = lines.join(repeated, "code").filter(order > F.col("first")).select("row", "at")
+    gone = later.union(lines.join(stored(edited, "edited_lines"), "code").select("row", "at"))
+    gone = stored(gone.groupBy(F.col("row").alias("__row")).agg(F.collect_set("at").alias("__gone")), "gone_lines")
+
+    def without(x: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "__gone")
+        return F.array_join(F.transform(places, lambda i: F.get(x, i)), "\n")
+
+    kept = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(bind(F.split(text, "\n"), without))
     names = [c for c in documents.columns if c != "lines_removed"]
-    keyed = documents.select(*names, row.alias("__row")).join(
-        verdicts.withColumnRenamed("row", "__row"), "__row", "left"
-    )
+    keyed = documents.select(*names, row.alias("__row")).join(gone, "__row", "left")
     return keyed.select(
-        *(F.array_join(kept, "\n").alias(text) if c == text else F.col(c) for c in names),
-        F.coalesce(removed, F.lit(0)).alias("lines_removed"),
+        *(kept.alias(text) if c == text else F.col(c) for c in names),
+        F.coalesce(F.size("__gone"), F.lit(0)).alias("lines_removed"),
     )
