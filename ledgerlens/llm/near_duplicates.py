@@ -15,20 +15,28 @@ Copies are one node. Candidates inside a group that shares a signature first lin
 to one member; only members that are then still in different components are
 compared with each other. So a group of near copies costs as many pairs as it has
 members, and no link that joins two components is lost.
+
+Texts that only have a passage in common may still share signatures, and thousands of
+them would give millions of pairs. So each member carries a parity sketch of its set:
+the number of bits in which two sketches differ is at most the number of shingles that
+only one of the sets has. Pairs whose sketches differ in too many bits to reach the
+threshold are dropped as they are joined, before anything is shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import session
 from ledgerlens.llm import words as w
+from ledgerlens.llm.stages import stored
 
 PARTS = 20
 SHARED = 2
+SKETCH_BITS = 256
 _SIDES = ((0, 1), (0, 2), (1, 2))
 
 
@@ -38,27 +46,59 @@ def shingle_sets(words: w.Words, size: int):
         yield np.unique(w.grams(words.code[low:high], min(size, high - low)))
 
 
-def signatures(features: np.ndarray, share: float) -> np.ndarray:
-    """Codes that sets of at least `share` similarity have in common, for sorted distinct features."""
-    n, out = len(features), []
-    if not n:
-        return np.zeros(0, np.uint64)
+def bands(n: int, share: float) -> tuple[int, ...]:
+    """Size bands of a set of n features: its own, and the next one if a partner may fall into it."""
     band = n.bit_length() - 1
-    for b in (band, band + 1)[: 1 + (n >= share * 2 ** (band + 1))]:
-        parts = max(PARTS, 2**b // 4)
-        near = features[: np.searchsorted(features, np.uint64(min(2**64 * PARTS // parts, 2**64 - 1)))]
-        if not len(near):
-            continue
-        cell = (near.astype(np.float64) * (parts * 3 / 2.0**64)).astype(np.int64).clip(0, PARTS * 3 - 1)
-        start = np.flatnonzero(np.diff(cell, prepend=-1))
-        held = np.zeros(PARTS * 3, np.uint64)
-        held[cell[start]] = np.add.reduceat(w.mix(near), start)
-        held = held.reshape(PARTS, 3)
-        for side, (left, right) in enumerate(_SIDES):
-            salt = (np.arange(PARTS) * 3 + side + b * 3 * PARTS + 1).astype(np.uint64)
-            code = w.mix(held[:, left] * np.uint64(3) + w.mix(held[:, right] + salt))
-            out.append(code[(held[:, left] != 0) | (held[:, right] != 0)])
-    return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+    return (band, band + 1)[: 1 + (n >= share * 2 ** (band + 1))] if n else ()
+
+
+def signatures(features: np.ndarray, band: int) -> np.ndarray:
+    """Codes that similar sets of a size band have in common, for sorted distinct features."""
+    parts = max(PARTS, 2**band // 4)
+    near = features[: np.searchsorted(features, np.uint64(min(2**64 * PARTS // parts, 2**64 - 1)))]
+    if not len(near):
+        return np.zeros(0, np.uint64)
+    cell = (near.astype(np.float64) * (parts * 3 / 2.0**64)).astype(np.int64).clip(0, PARTS * 3 - 1)
+    start = np.flatnonzero(np.diff(cell, prepend=-1))
+    held = np.zeros(PARTS * 3, np.uint64)
+    held[cell[start]] = np.add.reduceat(w.mix(near), start)
+    held = held.reshape(PARTS, 3)
+    out = []
+    for side, (left, right) in enumerate(_SIDES):
+        salt = (np.arange(PARTS) * 3 + side + band * 3 * PARTS + 1).astype(np.uint64)
+        code = w.mix(held[:, left] * np.uint64(3) + w.mix(held[:, right] + salt))
+        out.append(code[(held[:, left] != 0) | (held[:, right] != 0)])
+    return np.unique(np.concatenate(out))
+
+
+def _sampled(band):
+    """The share of features that sketches of a band hold: all of them for sets below SKETCH_BITS."""
+    whole = SKETCH_BITS.bit_length() - 2
+    if isinstance(band, int):
+        return 1.0 if band <= whole else SKETCH_BITS / 4 / 2.0**band
+    return F.when(band <= whole, 1.0).otherwise(SKETCH_BITS / 4 / F.pow(F.lit(2.0), band))
+
+
+def sketch(features: np.ndarray, band: int) -> np.ndarray:
+    """Parities of how many features fall on each of SKETCH_BITS places, as 64-bit numbers."""
+    held = features[: np.searchsorted(features, np.uint64(min(int(2**64 * _sampled(band)), 2**64 - 1)))]
+    places = (w.mix(held) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether two members of a band can reach the threshold, by their sizes and sketches.
+
+    Exact where sketches hold all features. Where they hold a sample, six standard
+    deviations are allowed for.
+    """
+    n, m, band = F.col(f"{left}.n"), F.col(f"{right}.n"), F.col(f"{left}.band")
+    differ = sum(
+        F.bit_count(F.col(f"{left}.sketch")[i].bitwiseXOR(F.col(f"{right}.sketch")[i])) for i in range(SKETCH_BITS // 64)
+    )
+    most = (n + m) * ((100 - percent) / (100 + percent)) * _sampled(band)
+    spare = F.when(_sampled(band) < 1, 6 * F.sqrt(most)).otherwise(1e-6)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ <= most + spare)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -101,67 +141,61 @@ def near_duplicate_groups(
         for batch, texts in w.blocks(batches, "text"):
             sets = list(shingle_sets(w.cut(texts, w.SPACED, lower=True), size))
             code = [int(w.mix(s).sum().astype(np.int64)) if len(s) else None for s in sets]
-            signed = [signatures(s, percent / 100).astype(np.int64) for s in sets]
+            fits = [bands(len(s), percent / 100) for s in sets]
+            signed = [[signatures(s, b).astype(np.int64) for b in x] for s, x in zip(sets, fits)]
+            sketches = [[sketch(s, b) for b in x] for s, x in zip(sets, fits)]
+            lists = pa.list_(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(code, pa.int64()),
-                    pa.array(signed, pa.list_(pa.int64())),
+                    pa.array([x[0] if x else None for x in fits], pa.int32()), pa.array(signed, lists), pa.array(sketches, lists),
                 ],
-                ["doc", "n", "code", "signed"],
+                ["doc", "n", "code", "band", "signed", "sketches"],
             )
 
-    path = session.run_folder(spark, "near_duplicate_signatures")
-    docs.mapInArrow(sign, f"doc {kind}, n bigint, code bigint, signed array<bigint>").write.parquet(path)
-    sets = spark.read.parquet(path)
+    columns = f"doc {kind}, n bigint, code bigint, band int, signed array<array<bigint>>, sketches array<array<bigint>>"
+    sets = stored(docs.mapInArrow(sign, columns), "near_duplicate_signatures")
     nodes = sets.filter("code IS NOT NULL").groupBy("code", "n").agg(F.min("doc").alias("node"))
     nodes = nodes.filter("node IS NOT NULL")
     firsts = sets.join(nodes.select(F.col("code"), F.col("node").alias("doc")), ["code", "doc"], "left_semi")
-    signed = firsts.select(F.col("doc").alias("node"), F.explode("signed").alias("signature"))
+    signed = firsts.select(F.col("doc").alias("node"), "band", F.posexplode("signed").alias("next", "codes"))
+    signed = signed.select("node", (F.col("band") + F.col("next")).alias("band"), F.explode("codes").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    path = session.run_folder(spark, "near_duplicate_members")
-    signed.join(shared.select("signature"), "signature").write.parquet(path)
-    members = spark.read.parquet(path)
-    often = members.groupBy("node").count().filter(F.col("count") >= SHARED).select("node")
-    sizes = nodes.groupBy("node").agg(F.max("n").alias("n"))
-    members = members.join(often.join(sizes, "node"), "node").distinct()
+    found = stored(signed.join(shared.select("signature"), "signature").distinct(), "near_duplicate_shared")
+    often = found.groupBy("node").count().filter(F.col("count") >= SHARED).select("node")
+    sketches = firsts.select(F.col("doc").alias("node"), "n", "band", F.posexplode("sketches").alias("next", "sketch"))
+    sketches = sketches.select("node", "n", (F.col("band") + F.col("next")).alias("band"), "sketch").distinct()
+    members = stored(found.join(sketches.join(often, "node"), ["node", "band"]), "near_duplicate_members")
 
     def features(batches):
         for batch, texts in w.blocks(batches, "text"):
             sets = [s.astype(np.int64) for s in shingle_sets(w.cut(texts, w.SPACED, lower=True), size)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "features"])
 
-    wanted = members.select("node").distinct()
-    full = docs.withColumnRenamed("doc", "node").join(wanted, "node", "left_semi")
-    full = full.mapInArrow(features, f"node {kind}, features array<bigint>").distinct().checkpoint()
-
-    def verified(pairs):
+    def verified(pairs, name):
+        """The pairs that share enough signatures and reach the threshold on their full sets."""
+        pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).count()
+        pairs = stored(pairs.filter(F.col("count") >= SHARED).select("a", "b"), name)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        full = docs.withColumnRenamed("doc", "node").join(wanted, "node", "left_semi")
+        full = full.mapInArrow(features, f"node {kind}, features array<bigint>").distinct().checkpoint()
         left = full.select(F.col("node").alias("a"), F.col("features").alias("left"))
         right = full.select(F.col("node").alias("b"), F.col("features").alias("right"))
         both = pairs.join(left, "a").join(right, "b")
         common = F.size(F.array_intersect("left", "right"))
-        return both.filter(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
-
-    def near(n, m):
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    def paired(found, a, b):
-        """Pairs of nodes that share enough signatures."""
-        pairs = found.groupBy(F.col(a).alias("a"), F.col(b).alias("b")).count()
-        return pairs.filter(F.col("count") >= SHARED).select("a", "b")
+        return both.filter(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b").checkpoint()
 
-    centre = members.groupBy("signature").agg(F.min(F.struct("node", "n")).alias("c"))
-    spokes = members.join(centre, "signature").filter((F.col("node") > F.col("c.node")) & near(F.col("n"), F.col("c.n")))
-    links = verified(paired(spokes, "c.node", "node")).checkpoint()
+    centre = members.groupBy("signature").agg(F.min(F.struct("node", "n", "band", "sketch")).alias("a"))
+    spokes = members.select("signature", F.struct("node", "n", "band", "sketch").alias("b")).join(centre, "signature")
+    links = verified(spokes.filter((F.col("a.node") < F.col("b.node")) & may_link("a", "b", percent)), "near_duplicate_spokes")
     roots = components(links)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = placed.join(split.select("signature"), "signature")
-    a, b = placed.alias("a"), placed.alias("b")
-    rest = a.join(b, "signature").filter(
-        (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & near(F.col("a.n"), F.col("b.n"))
+    placed = stored(placed.join(split.select("signature"), "signature"), "near_duplicate_split")
+    rest = placed.alias("a").join(placed.alias("b"), "signature").filter(
+        (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)
     )
-    more = verified(paired(rest, "a.node", "b.node"))
-    roots = components(links.union(more))
+    roots = components(links.union(verified(rest, "near_duplicate_rest")))
     named = nodes.join(roots, "node", "left").select("code", "n", F.coalesce("root", "node").alias("root"))
     out = sets.select("doc", "n", "code").join(named, ["code", "n"], "left")
     return out.select(
