@@ -17,10 +17,10 @@ compared with each other. So a group of near copies costs as many pairs as it ha
 members, and no link that joins two components is lost.
 
 Texts that only have a passage in common may still share signatures, and thousands of
-them would give millions of pairs. So each member carries a parity sketch of its set:
-the number of bits in which two sketches differ is at most the number of shingles that
-only one of the sets has. Pairs whose sketches differ in too many bits to reach the
-threshold are dropped as they are joined, before anything is shuffled.
+them would give millions of pairs. So each set has a parity sketch, longer for larger
+sets: the number of bits in which two sketches differ is at most the number of shingles
+that only one of the sets has. Pairs whose sketches differ in too many bits to reach the
+threshold are dropped before their sets are compared, and within groups as they are joined.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from ledgerlens.llm.stages import stored
 
 PARTS = 20
 SHARED = 2
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 _SIDES = ((0, 1), (0, 2), (1, 2))
 
 
@@ -75,15 +75,16 @@ def _sampled(band):
     """The share of features that sketches of a band hold: all of them for sets below SKETCH_BITS."""
     whole = SKETCH_BITS.bit_length() - 2
     if isinstance(band, int):
-        return 1.0 if band <= whole else SKETCH_BITS / 4 / 2.0**band
-    return F.when(band <= whole, 1.0).otherwise(SKETCH_BITS / 4 / F.pow(F.lit(2.0), band))
+        return 1.0 if band <= whole else 2.0 ** (whole - band)
+    return F.when(band <= whole, 1.0).otherwise(F.pow(F.lit(2.0), whole - band))
 
 
 def sketch(features: np.ndarray, band: int) -> np.ndarray:
-    """Parities of how many features fall on each of SKETCH_BITS places, as 64-bit numbers."""
-    held = features[: np.searchsorted(features, np.uint64(min(int(2**64 * _sampled(band)), 2**64 - 1)))]
-    places = (w.mix(held) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).view(np.int64)
+    """Parities of how many features fall on each of up to SKETCH_BITS places, as 64-bit numbers."""
+    bits = min(max(64, 2 ** (band + 2)), SKETCH_BITS)
+    held = features[: np.searchsorted(features, np.uint64(min(int(2**64 * _sampled(band)), 2**64 - 1)), "right")]
+    places = (w.mix(held) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.int64)
 
 
 def may_link(left: str, right: str, percent: int) -> Column:
@@ -92,13 +93,13 @@ def may_link(left: str, right: str, percent: int) -> Column:
     Exact where sketches hold all features. Where they hold a sample, six standard
     deviations are allowed for.
     """
-    n, m, band = F.col(f"{left}.n"), F.col(f"{right}.n"), F.col(f"{left}.band")
+    n, m, share = F.col(f"{left}.n"), F.col(f"{right}.n"), _sampled(F.col(f"{left}.band"))
     differ = sum(
-        F.bit_count(F.col(f"{left}.sketch")[i].bitwiseXOR(F.col(f"{right}.sketch")[i])) for i in range(SKETCH_BITS // 64)
+        F.coalesce(F.bit_count(F.get(f"{left}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{right}.sketch", F.lit(i)))), F.lit(0))
+        for i in range(SKETCH_BITS // 64)
     )
-    most = (n + m) * ((100 - percent) / (100 + percent)) * _sampled(band)
-    spare = F.when(_sampled(band) < 1, 6 * F.sqrt(most)).otherwise(1e-6)
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ <= most + spare)
+    most = (n + m) * ((100 - percent) / (100 + percent)) * share
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ <= most + 6 * F.sqrt(most * (1 - share)) + 1e-6)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -165,17 +166,21 @@ def near_duplicate_groups(
     often = found.groupBy("node").count().filter(F.col("count") >= SHARED).select("node")
     sketches = firsts.select(F.col("doc").alias("node"), "n", "band", F.posexplode("sketches").alias("next", "sketch"))
     sketches = sketches.select("node", "n", (F.col("band") + F.col("next")).alias("band"), "sketch").distinct()
-    members = stored(found.join(sketches.join(often, "node"), ["node", "band"]), "near_duplicate_members")
+    sketches = stored(sketches.join(often, "node"), "near_duplicate_sketches")
+    members = stored(found.join(often, "node"), "near_duplicate_members")
 
     def features(batches):
         for batch, texts in w.blocks(batches, "text"):
             sets = [s.astype(np.int64) for s in shingle_sets(w.cut(texts, w.SPACED, lower=True), size)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "features"])
 
+    def repeated(pairs):
+        """The pairs that share enough signatures of a band."""
+        return pairs.groupBy("a", "b", "band").count().filter(F.col("count") >= SHARED).drop("count")
+
     def verified(pairs, name):
-        """The pairs that share enough signatures and reach the threshold on their full sets."""
-        pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).count()
-        pairs = stored(pairs.filter(F.col("count") >= SHARED).select("a", "b"), name)
+        """The pairs that reach the threshold on their full sets."""
+        pairs = stored(pairs.select("a", "b").distinct(), name)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         full = docs.withColumnRenamed("doc", "node").join(wanted, "node", "left_semi")
         full = full.mapInArrow(features, f"node {kind}, features array<bigint>").distinct().checkpoint()
@@ -185,16 +190,22 @@ def near_duplicate_groups(
         common = F.size(F.array_intersect("left", "right"))
         return both.filter(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b").checkpoint()
 
-    centre = members.groupBy("signature").agg(F.min(F.struct("node", "n", "band", "sketch")).alias("a"))
-    spokes = members.select("signature", F.struct("node", "n", "band", "sketch").alias("b")).join(centre, "signature")
-    links = verified(spokes.filter((F.col("a.node") < F.col("b.node")) & may_link("a", "b", percent)), "near_duplicate_spokes")
+    centre = members.groupBy("signature", "band").agg(F.min("node").alias("a"))
+    spokes = members.withColumnRenamed("node", "b").join(centre, ["signature", "band"]).filter("a < b")
+    spokes = repeated(spokes).alias("pair")
+    for side in ("a", "b"):
+        same = (F.col(f"{side}_set.node") == F.col(f"pair.{side}")) & (F.col(f"{side}_set.band") == F.col("pair.band"))
+        spokes = spokes.join(sketches.alias(f"{side}_set"), same)
+    links = verified(spokes.filter(may_link("a_set", "b_set", percent)).select("pair.*"), "near_duplicate_spokes")
     roots = components(links)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = stored(placed.join(split.select("signature"), "signature"), "near_duplicate_split")
-    rest = placed.alias("a").join(placed.alias("b"), "signature").filter(
+    placed = placed.join(split.select("signature"), "signature").join(sketches, ["node", "band"])
+    placed = stored(placed, "near_duplicate_split")
+    rest = placed.alias("a").join(placed.alias("b"), ["signature", "band"]).filter(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)
     )
+    rest = repeated(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "band"))
     roots = components(links.union(verified(rest, "near_duplicate_rest")))
     named = nodes.join(roots, "node", "left").select("code", "n", F.coalesce("root", "node").alias("root"))
     out = sets.select("doc", "n", "code").join(named, ["code", "n"], "left")
