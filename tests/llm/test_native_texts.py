@@ -167,3 +167,41 @@ def test_licences(spark, prose):
     got = scan_licenses(frame).collect()
     assert len(got) == len(rows) and {r.doc_id: set(r.licenses) for r in got} == want
     assert scan_licenses(frame.limit(0)).collect() == []
+
+
+GNU_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+BSD_HEADER = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+THIRD_CONDITION = """3. Neither the name of Example Inc. nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific prior written permission."""
+
+
+def test_related_licences_are_told_apart(spark, prose):
+    gpl2, gpl3 = (GNU_HEADER.format("General Public License", v) for v in "23")
+    headers = [
+        (gpl2, "GPL-2.0"), (gpl3, "GPL-3.0"),
+        (GNU_HEADER.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+        (GNU_HEADER.format("Lesser General Public License", "3"), "LGPL-3.0"),
+        (GNU_HEADER.format("Affero General Public License", "3"), "AGPL-3.0"),
+        ("it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.", "GPL-2.0"),
+        (BSD_HEADER.format(""), "BSD-2-Clause"), (BSD_HEADER.format(THIRD_CONDITION), "BSD-3-Clause"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"", "ISC"),
+        ("This project is licensed under the MIT License - see the LICENSE file", "MIT"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ]
+    rows = [(i * 20 + j, " ".join(prose(j * 7, j)) + "\n" + text + "\n" + " ".join(prose(30, i))) for i, (text, _) in enumerate(headers) for j in range(5)]
+    both = [(1000, gpl2 + "\n" + " ".join(prose(60, 1)) + "\n" + gpl3)]
+    got = {r.doc_id: r.licenses for r in scan_licenses(spark.createDataFrame(rows + both, "doc_id bigint, text string")).collect()}
+    assert got.pop(1000) == ["GPL-2.0", "GPL-3.0"]
+    assert got == {i: [headers[i // 20][1]] for i, _ in rows}
