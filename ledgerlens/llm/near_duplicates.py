@@ -6,10 +6,11 @@ cells, so two sets that differ in one cell of a part at most still share a
 signature there. The number of parts follows the set size: sets are grouped into
 size bands, and a set also signs for the next band if a partner may fall into it.
 
-Candidates share two signatures or more, which leaves out most texts that only have a
-common line. Two sets at the threshold agree in a part with a chance of about 0.6, and
-there are PARTS parts, so about one such pair in three million goes unseen, and far
-fewer of those above it. Every candidate is verified on the full sets.
+There are more than half as many parts as shingles may differ, so two sets at the
+threshold always agree in some part. Small sets are cut anew several times, because the
+part they agree in may be empty. Large sets sign PARTS of their parts, each of which
+agrees with a chance of about one half. One shared signature makes a candidate, and every
+candidate is verified on the full sets.
 
 Copies are one node. Candidates inside a group that shares a signature first link
 to one member; only members that are then still in different components are
@@ -34,8 +35,9 @@ from ledgerlens import session
 from ledgerlens.llm import words as w
 from ledgerlens.llm.stages import stored
 
-PARTS = 20
-SHARED = 2
+#: The most parts that a set signs, and the fewest, counting those of every cut.
+PARTS = 40
+LEAST_PARTS = 20
 SKETCH_BITS = 1024
 _SIDES = ((0, 1), (0, 2), (1, 2))
 
@@ -52,20 +54,22 @@ def bands(n: int, share: float) -> tuple[int, ...]:
     return (band, band + 1)[: 1 + (n >= share * 2 ** (band + 1))] if n else ()
 
 
-def signatures(features: np.ndarray, band: int) -> np.ndarray:
-    """Codes that similar sets of a size band have in common, for sorted distinct features."""
-    parts = max(PARTS, 2**band // 4)
-    near = features[: np.searchsorted(features, np.uint64(min(2**64 * PARTS // parts, 2**64 - 1)))]
-    if not len(near):
-        return np.zeros(0, np.uint64)
-    cell = (near.astype(np.float64) * (parts * 3 / 2.0**64)).astype(np.int64).clip(0, PARTS * 3 - 1)
-    start = np.flatnonzero(np.diff(cell, prepend=-1))
-    held = np.zeros(PARTS * 3, np.uint64)
-    held[cell[start]] = np.add.reduceat(w.mix(near), start)
-    held = held.reshape(PARTS, 3)
+def signatures(features: np.ndarray, band: int, share: float) -> np.ndarray:
+    """Codes that similar sets of a size band have in common, for distinct features."""
+    differ = int((2 ** (band + 2) - 2) * (1 - share) / (1 + share) + 1e-6)
+    parts = differ // 2 + 1
+    signed, cuts = min(parts, PARTS), -(-LEAST_PARTS // parts)
+    turn = np.arange(cuts, dtype=np.uint64)[:, None]
+    codes = w.mix(features + turn * np.uint64(0x9E3779B97F4A7C15))
+    cell = (codes.astype(np.float64) * (parts * 3 / 2.0**64)).astype(np.int64).clip(0, parts * 3 - 1)
+    near = cell < signed * 3
+    cell, codes = (cell + turn.astype(np.int64) * signed * 3)[near], codes[near]
+    held = np.zeros(cuts * signed * 3, np.uint64)
+    np.add.at(held, cell, w.mix(codes))
+    held = held.reshape(-1, 3)
     out = []
     for side, (left, right) in enumerate(_SIDES):
-        salt = (np.arange(PARTS) * 3 + side + band * 3 * PARTS + 1).astype(np.uint64)
+        salt = ((np.arange(len(held)) * 3 + side) * 64 + band + 1).astype(np.uint64)
         code = w.mix(held[:, left] * np.uint64(3) + w.mix(held[:, right] + salt))
         out.append(code[(held[:, left] != 0) | (held[:, right] != 0)])
     return np.unique(np.concatenate(out))
@@ -143,7 +147,7 @@ def near_duplicate_groups(
             sets = list(shingle_sets(w.cut(texts, w.SPACED, lower=True), size))
             code = [int(w.mix(s).sum().astype(np.int64)) if len(s) else None for s in sets]
             fits = [bands(len(s), percent / 100) for s in sets]
-            signed = [[signatures(s, b).astype(np.int64) for b in x] for s, x in zip(sets, fits)]
+            signed = [[signatures(s, b, percent / 100).astype(np.int64) for b in x] for s, x in zip(sets, fits)]
             sketches = [[sketch(s, b) for b in x] for s, x in zip(sets, fits)]
             lists = pa.list_(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
@@ -162,22 +166,16 @@ def near_duplicate_groups(
     signed = firsts.select(F.col("doc").alias("node"), "band", F.posexplode("signed").alias("next", "codes"))
     signed = signed.select("node", (F.col("band") + F.col("next")).alias("band"), F.explode("codes").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    found = stored(signed.join(shared.select("signature"), "signature").distinct(), "near_duplicate_shared")
-    often = found.groupBy("node").count().filter(F.col("count") >= SHARED).select("node")
+    members = stored(signed.join(shared.select("signature"), "signature").distinct(), "near_duplicate_members")
     sketches = firsts.select(F.col("doc").alias("node"), "n", "band", F.posexplode("sketches").alias("next", "sketch"))
     sketches = sketches.select("node", "n", (F.col("band") + F.col("next")).alias("band"), "sketch").distinct()
-    sketches = stored(sketches.join(often, "node"), "near_duplicate_sketches")
-    members = stored(found.join(often, "node"), "near_duplicate_members")
+    sketches = stored(sketches.join(members.select("node").distinct(), "node"), "near_duplicate_sketches")
 
     def features(batches):
         for batch, texts in w.blocks(batches, "text"):
             sets = [s.astype(np.int64) for s in shingle_sets(w.cut(texts, w.SPACED, lower=True), size)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "features"])
 
-    def repeated(pairs):
-        """The pairs that share enough signatures of a band."""
-        return pairs.groupBy("a", "b", "band").count().filter(F.col("count") >= SHARED).drop("count")
-
     def verified(pairs, name):
         """The pairs that reach the threshold on their full sets."""
         pairs = stored(pairs.select("a", "b").distinct(), name)
@@ -192,7 +190,7 @@ def near_duplicate_groups(
 
     centre = members.groupBy("signature", "band").agg(F.min("node").alias("a"))
     spokes = members.withColumnRenamed("node", "b").join(centre, ["signature", "band"]).filter("a < b")
-    spokes = repeated(spokes).alias("pair")
+    spokes = spokes.select("a", "b", "band").distinct().alias("pair")
     for side in ("a", "b"):
         same = (F.col(f"{side}_set.node") == F.col(f"pair.{side}")) & (F.col(f"{side}_set.band") == F.col("pair.band"))
         spokes = spokes.join(sketches.alias(f"{side}_set"), same)
@@ -205,7 +203,7 @@ def near_duplicate_groups(
     rest = placed.alias("a").join(placed.alias("b"), ["signature", "band"]).filter(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)
     )
-    rest = repeated(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "band"))
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     roots = components(links.union(verified(rest, "near_duplicate_rest")))
     named = nodes.join(roots, "node", "left").select("code", "n", F.coalesce("root", "node").alias("root"))
     out = sets.select("doc", "n", "code").join(named, ["code", "n"], "left")

@@ -2,7 +2,9 @@
 
 import random
 
-from ledgerlens.llm.near_duplicates import components, near_duplicate_groups
+import numpy as np
+
+from ledgerlens.llm.near_duplicates import bands, components, near_duplicate_groups, signatures
 
 
 def shingles(text, size=5):
@@ -55,3 +57,13 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert got == {i: 0 for i in range(1, 21)} | {i: 100 for i in range(101, 130)}
+
+
+def test_sets_at_the_threshold_share_a_signature():
+    rng = np.random.default_rng(5)
+    for common, left, right, times in [(3, 1, 0, 10_000), (6, 1, 1, 5_000), (12, 2, 2, 5_000), (54, 9, 9, 3_000), (438, 73, 73, 1_000), (768, 255, 0, 1_000)]:
+        for _ in range(times):
+            x = rng.integers(1, 2**64, common + left + right, dtype=np.uint64)
+            a, b = np.sort(x[: common + left]), np.sort(np.concatenate([x[:common], x[common + left :]]))
+            band = max(set(bands(len(a), 0.75)) & set(bands(len(b), 0.75)))
+            assert len(np.intersect1d(signatures(a, band, 0.75), signatures(b, band, 0.75)))
