@@ -2,22 +2,23 @@
 
 Plain counts reject texts that are too short or repeat themselves. The rest is
 judged by how much likelier its n-grams (single words by default) are under a trusted
-part of the corpus than under the whole of it. Both are multinomials over hashed n-grams,
-counted over every document. The mean log ratio per n-gram does not depend on the
+part of the corpus than under the whole of it. Both are multinomials over all n-grams
+that occur, counted over every document, so the model grows with the vocabulary. The mean log ratio per n-gram does not depend on the
 length, and a fixed threshold decides.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import session
-from ledgerlens.llm.expressions import bind, covered, numbers, runs, spaced_words
+from ledgerlens.llm.expressions import bind, covered, runs, spaced_words
+from ledgerlens.llm.stages import stored
 
-BUCKETS = 1 << 14
+#: Up to so many different n-grams, their ratios are sent to every executor; more are joined by a shuffle.
+BROADCAST = 1 << 21
+_KEYS = ["_quality_text_1", "_quality_text_2"]
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 #: Signs of noise: markup symbols and doubled exclamation or question marks.
@@ -35,20 +36,31 @@ def _ngrams(words: Column, size: int) -> Column:
     return codes if size == 1 else runs(codes, size)
 
 
-def log_ratios(documents: DataFrame, text: str = "text", trusted: Column | None = None, ngram: int = 1) -> list[float]:
-    """Log ratio of trusted to overall frequency for each bucket, with one added to every count."""
+def log_ratios(documents: DataFrame, text: str = "text", trusted: Column | None = None, ngram: int = 1) -> DataFrame:
+    """Log ratio of trusted to overall frequency, in millionths, for each n-gram `code`, with one added to every count."""
     trusted = plain_prose(F.col(text)) if trusted is None else trusted
     # The first explode keeps Spark from finding trust anew for each n-gram.
     parts = documents.select(trusted.alias("trusted"), _ngrams(spaced_words(F.col(text)), ngram).alias("codes"))
     parts = parts.select(F.explode(F.array(F.struct("trusted", "codes"))).alias("p")).select("p.trusted", F.explode("p.codes").alias("code"))
-    bucket = F.pmod("code", F.lit(BUCKETS)).cast("int").alias("bucket")
-    counts = parts.groupBy(bucket).agg(F.count("*").alias("n"), F.count_if("trusted").alias("t")).collect()  # BUCKETS at most
-    n, t = [1] * BUCKETS, [1] * BUCKETS
-    for r in counts:
-        n[r.bucket] += r.n
-        t[r.bucket] += r.t
-    shift = math.log(sum(n)) - math.log(sum(t))
-    return [round(math.log(b / a) + shift, 6) for a, b in zip(n, t)]
+    counts = parts.groupBy("code").agg((F.count("*") + 1).alias("n"), (F.count_if("trusted") + 1).alias("t"))
+    counts = stored(counts, "quality_counts")
+    size, n, t = counts.agg(F.count("*"), F.sum("n"), F.sum("t")).first()
+    ratio = F.log(F.col("t") / F.col("n") * F.lit((n or 1) / (t or 1)))
+    ratios = counts.select("code", F.round(ratio * 1_000_000).cast("bigint").alias("ratio"))
+    return F.broadcast(ratios) if size <= BROADCAST else ratios
+
+
+def _keyed(documents: DataFrame, text: str) -> DataFrame:
+    """`documents` with a 128-bit key of each text."""
+    body = F.coalesce(F.col(text), F.lit(""))
+    return documents.withColumns({key: F.xxhash64(F.lit(i), body) for i, key in enumerate(_KEYS)})
+
+
+def _mean_ratios(documents: DataFrame, text: str, trusted: Column | None, ngram: int) -> DataFrame:
+    """The mean log ratio of each text; copies share one, as they do not change the mean."""
+    codes = _keyed(documents, text).select(*_KEYS, F.explode(_ngrams(spaced_words(F.col(text)), ngram)).alias("code"))
+    sums = codes.join(log_ratios(documents, text, trusted, ngram), "code").groupBy(*_KEYS)
+    return stored(sums.agg((F.sum("ratio") / F.count("*") / 1_000_000).alias("_quality_ratio")), "quality_ratios")
 
 
 def _repeated_words(codes: Column) -> Column:
@@ -81,39 +93,32 @@ def rate_quality(
     already called `quality` is replaced.
     """
     session.configure(documents.sparkSession)
-    ratios = log_ratios(documents, text, trusted, ngram)
+    means = _mean_ratios(documents, text, trusted, ngram)
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^ \t\n\x0b\f\r]"))
 
     def counts(words: Column) -> Column:
-        def from_codes(codes: Column) -> Column:
-            total = F.aggregate(
-                codes if ngram == 1 else runs(codes, ngram),
-                F.lit(0.0),
-                lambda a, c: a + F.get(numbers(ratios, "double"), F.pmod(c, F.lit(BUCKETS))),
-            )
-            return F.struct(_repeated_words(codes).alias("repeated"), total.alias("total"))
-
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-            bind(F.transform(words, lambda x: F.xxhash64(x)), from_codes).alias("more"),
+            _repeated_words(F.transform(words, lambda x: F.xxhash64(x))).alias("repeated"),
         )
 
     n_lines = bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
     def verdict(c: Column) -> Column:
-        failed = (c.n_words < min_words) | (100 * c.more.repeated > max_repeated_percent * c.n_words)
-        ratio = c.more.total / F.greatest(c.n_words - ngram + 1, F.lit(1))
+        failed = (c.n_words < min_words) | (100 * c.repeated > max_repeated_percent * c.n_words)
+        ratio = F.coalesce(F.col("_quality_ratio"), F.lit(0.0))
         return F.struct(
             c.n_words.alias("n_words"),
             c.word_chars.alias("word_chars"),
             F.size(F.regexp_extract_all(body, F.lit(SYMBOLS), F.lit(0))).cast("bigint").alias("n_symbols"),
             n_lines.cast("bigint").alias("n_dup_lines"),
-            c.more.repeated.cast("bigint").alias("n_repeat_words"),
+            c.repeated.cast("bigint").alias("n_repeat_words"),
             failed.alias("base_failed"),
             ratio.alias("log_ratio"),
             (~failed & (ratio >= threshold)).alias("kept"),
         )
 
-    return documents.withColumn("quality", bind(bind(spaced_words(F.col(text)), counts), verdict))
+    rated = _keyed(documents, text).join(means, _KEYS, "left")
+    return rated.withColumn("quality", bind(bind(spaced_words(F.col(text)), counts), verdict)).drop(*_KEYS, "_quality_ratio")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import chat
 from ledgerlens.llm.licenses import TEMPLATES, scan_licenses
 from ledgerlens.llm.line_dedup import drop_repeated_lines
-from ledgerlens.llm.quality import rate_quality
+from ledgerlens.llm.quality import log_ratios, rate_quality
 from ledgerlens.llm.sharding import deal, shard_rows
 
 
@@ -52,6 +52,12 @@ def test_quality_counts_and_verdicts(spark, prose):
     assert rate_quality(frame.limit(0)).collect() == []
 
 
+def test_every_word_has_a_ratio_of_its_own(spark):
+    rows = [(" ".join(f"{kind}{i}" for i in range(n, n + 500)) + end,) for n in range(0, 20_000, 500) for kind, end in (("good", ""), ("bad", " #"))]
+    ratios = log_ratios(spark.createDataFrame(rows, "text string")).groupBy("ratio").count().collect()
+    assert sorted(r["count"] for r in ratios) == [1, 20_000, 20_000]
+
+
 def test_shards_are_even_and_positions_gapless(spark, prose):
     rows = [(i, " ".join(prose(random.Random(i).randint(1, 200), i))) for i in range(3000)]
     rows += [(None, "same")] * 300 + [(5000, None), (5001, ""), (5002, "é" * 20_000)]
