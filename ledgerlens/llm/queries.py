@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import benchmark_hits
 from ledgerlens.llm.licenses import scan_licenses
+from ledgerlens.llm.likelihood import score_texts
 from ledgerlens.llm.line_dedup import drop_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import cut_pieces, default_ranks_file, pack
@@ -14,6 +17,7 @@ from ledgerlens.llm.quality import rate_quality
 from ledgerlens.llm.repeats import drop_repeated_passages
 from ledgerlens.llm.sharding import shard_rows
 from ledgerlens.llm.toxicity import score, train
+from ledgerlens.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -78,9 +82,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rate_quality(_table(spark, base_dir, "documents")).select("doc_id", "quality.*")
 
 
-def _held_out(doc: Column) -> Column:
+def _held_out(doc: Column, part: int = 0) -> Column:
     """One document in five never teaches the model, so that it can be tested on it."""
-    return F.crc32(doc.cast("string").cast("binary")) % 5 == 0
+    return F.crc32(doc.cast("string").cast("binary")) % 5 == part
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,3 +92,26 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     scores = score(documents, train(documents, labels.filter(~_held_out(F.col("doc_id")))))
     return scores.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log probability of each document, learnt from those that are not held out."""
+    held_out = _held_out(F.col("doc_id"), 1)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = score_texts(_table(spark, base_dir, "documents"), vocabulary, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the 16 leading components, of unit variance; one row for each."""
+    rows = whiten(_table(spark, base_dir, "embeddings").select("vec_id", "embedding"), origin=1_000_000)
+    rows = rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        "c.whitened",
+        "c.explained",
+        "identity_error",
+    )

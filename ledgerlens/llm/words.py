@@ -63,6 +63,14 @@ class Words:
         parts = [self.data[a:b].tobytes() for a, b in zip(self.start[low:high], self.end[low:high])]
         return b" ".join(parts).decode("utf-8", "replace")
 
+    def strings(self, which: np.ndarray) -> pa.Array:
+        """The given words, as an Arrow array."""
+        size = (self.end - self.start)[which]
+        bounds = np.append(0, np.cumsum(size))
+        place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], size) + np.repeat(self.start[which], size)
+        data = pa.py_buffer(self.data[place])
+        return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(bounds.astype(np.int64)), data).cast(pa.string())
+
 
 def cut(texts: pa.Array, letters: np.ndarray, lower: bool) -> Words:
     """Cut texts (large_binary, without nulls) into words; `letters` says which bytes words hold."""
