@@ -161,16 +161,16 @@ def conversation_trie(
     # Each conversation opens with a row for the root.
     root = ids.distinct().select("conv", F.lit(0).alias("said"))
     rows = said.unionByName(root, allowMissingColumns=True).filter("conv IS NOT NULL")
-    whole = Window.partitionBy("conv")
-    along = whole.orderBy("said", "turn", "role", "code_1", "code_2")
+    along = Window.partitionBy("conv").orderBy("said", "turn", "role", "code_1", "code_2")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("depth", (F.row_number().over(along) - 1).cast("bigint"))
     # The place goes into each turn's code, so that the codes so far can be folded by XOR in any order.
     rows = rows.withColumns({f"own_{i}": F.xxhash64(F.lit(i), "depth", F.coalesce(f"code_{i}", F.lit(0))) for i in (1, 2)})
-    rows = rows.withColumns({d: F.bit_xor(f"own_{i}").over(along) for i, d in enumerate(_DIGEST, 1)})
+    rows = rows.withColumns({d: F.bit_xor(f"own_{i}").over(so_far) for i, d in enumerate(_DIGEST, 1)})
     rows = rows.select(
         "conv", "depth", F.coalesce("chars", F.lit(0)).alias("chars"), *_DIGEST,
         *(F.col(d).bitwiseXOR(F.col(f"own_{i}")).alias(p) for i, (d, p) in enumerate(zip(_DIGEST, _PARENT), 1)),
-        (F.max("depth").over(whole) == F.col("depth")).alias("ends"),
+        F.lead("depth").over(along).isNull().alias("ends"),
     )
     rows = stored(rows, "trie_rows")
     told = ["depth", "chars", *_PARENT]

@@ -98,7 +98,7 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log probability of each document, learnt from those that are not held out."""
     held_out = _held_out(F.col("doc_id"), 1)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    scores = score_texts(_table(spark, base_dir, "documents"), vocabulary, ~held_out)
+    scores = score_texts(_table(spark, base_dir, "documents"), vocabulary, ~held_out, F.col("lang"))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
