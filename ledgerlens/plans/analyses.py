@@ -25,35 +25,41 @@ def daily_whale_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.daily_whale_share(Inputs(spark, base_dir).fact_swaps)
 
 
-def protocol_health_frame(inp: Inputs) -> DataFrame:
-    """Health reads the facts in several branches (median, Gini, totals), so they are built once."""
+def protocol_health_frame(inp: Inputs, store: str | None = None) -> DataFrame:
+    """The health table published in `store`, or a new one if there is none.
+
+    Health reads the facts in several branches (median, Gini, totals), so they are built once.
+    """
+    published = inp.published("protocol_health", store)
+    if published is not None:
+        return published
     return health.protocol_health(inp.share_facts().fact_swaps).select(*health.HEALTH_COLUMNS)
 
 
-def protocol_health(spark: SparkSession, base_dir: str) -> DataFrame:
+def protocol_health(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Daily protocol health with its 0-100 score; replaces the health table in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(protocol_health_frame(inp), inp.run_folder("protocol_health"))
+    stored, _ = replace_snapshot(protocol_health_frame(inp), inp.target("protocol_health", store))
     inp.release()
     return stored
 
 
-def health_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def health_trend(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Seven-calendar-day moving averages of the health metrics."""
-    return health.health_trend(protocol_health_frame(Inputs(spark, base_dir)))
+    return health.health_trend(protocol_health_frame(Inputs(spark, base_dir), store))
 
 
-def health_alerts(spark: SparkSession, base_dir: str, drop: float = 15) -> DataFrame:
+def health_alerts(spark: SparkSession, base_dir: str, drop: float = 15, store: str | None = None) -> DataFrame:
     """Days whose health score fell by more than `drop` from the previous day."""
-    return health.health_alerts(protocol_health_frame(Inputs(spark, base_dir)), drop)
+    return health.health_alerts(protocol_health_frame(Inputs(spark, base_dir), store), drop)
 
 
-def list_protocol_health(spark: SparkSession, base_dir: str, limit: int = 30) -> DataFrame:
+def list_protocol_health(spark: SparkSession, base_dir: str, limit: int = 30, store: str | None = None) -> DataFrame:
     """The newest `limit` days of protocol health (1 to 90)."""
     from ledgerlens.operators.serving import check_limit
 
     check_limit(limit, 90)
-    h = protocol_health_frame(Inputs(spark, base_dir))
+    h = protocol_health_frame(Inputs(spark, base_dir), store)
     return h.orderBy(F.col("date_bucket").desc()).limit(limit)
 
 
@@ -64,10 +70,10 @@ def token_flows_frame(inp: Inputs, as_of=AS_OF, hours: int = 336) -> DataFrame:
     return flows.token_flows(inp.fact_transfers, as_of, hours)
 
 
-def token_flows(spark: SparkSession, base_dir: str, as_of=AS_OF, hours: int = 336) -> DataFrame:
+def token_flows(spark: SparkSession, base_dir: str, as_of=AS_OF, hours: int = 336, store: str | None = None) -> DataFrame:
     """Hourly token in/out/net flow over the look-back; replaces the flow table in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(token_flows_frame(inp, as_of, hours), inp.run_folder("token_flows"))
+    stored, _ = replace_snapshot(token_flows_frame(inp, as_of, hours), inp.target("token_flows", store))
     return stored
 
 
@@ -106,10 +112,10 @@ def volume_anomalies_frame(inp: Inputs, as_of=AS_OF) -> DataFrame:
     )
 
 
-def volume_anomalies(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def volume_anomalies(spark: SparkSession, base_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """Token-hours with |z| > 1.5 graded by severity; replaces the anomaly table in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(volume_anomalies_frame(inp, as_of), inp.run_folder("volume_anomalies"))
+    stored, _ = replace_snapshot(volume_anomalies_frame(inp, as_of), inp.target("volume_anomalies", store))
     return stored
 
 
@@ -172,10 +178,10 @@ def wallet_segments_frame(inp: Inputs, as_of=AS_OF) -> DataFrame:
     )
 
 
-def wallet_segments(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def wallet_segments(spark: SparkSession, base_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """Segment every active wallet; replaces the wallet segment table in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(wallet_segments_frame(inp, as_of), inp.run_folder("wallet_segments"))
+    stored, _ = replace_snapshot(wallet_segments_frame(inp, as_of), inp.target("wallet_segments", store))
     inp.release()
     return stored
 
@@ -190,7 +196,8 @@ def wallet_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
 RESULT_VIEWS = ("wallet_segments", "volume_anomalies", "token_flows", "protocol_health")
 
 
-def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bool = False) -> DataFrame:
+def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bool = False,
+                 store: str | None = None) -> DataFrame:
     """Rebuild and publish the four analysis snapshots; one failure does not stop the others.
 
     Each result replaces its table in full (an empty result empties it unless
@@ -198,7 +205,13 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
     Returns one row per result: its row count and whether it was published.
     """
     inp = Inputs(spark, base_dir)
-    folder = inp.run_folder("analyses")
+    report = publish_analyses(inp, store or inp.run_folder("analyses"), as_of, skip_empty)
+    inp.release()
+    return spark.createDataFrame(report, "result string, row_count bigint, published boolean")
+
+
+def publish_analyses(inp: Inputs, folder: str, as_of=AS_OF, skip_empty: bool = False) -> list[tuple[str, int | None, bool]]:
+    """Replace each analysis in `folder`; its name, row count (None if it failed) and whether it was published."""
     builders = {
         "wallet_segments": lambda: wallet_segments_frame(inp, as_of),
         "volume_anomalies": lambda: volume_anomalies_frame(inp.share_facts(), as_of),
@@ -215,5 +228,4 @@ def run_analyses(spark: SparkSession, base_dir: str, as_of=AS_OF, skip_empty: bo
         except Exception:  # one analysis failing must not skip the rest
             logging.getLogger(__name__).exception("analysis %s failed", name)
             report.append((name, None, False))
-    inp.release()
-    return spark.createDataFrame(report, "result string, row_count bigint, published boolean")
+    return report

@@ -11,6 +11,7 @@ from ledgerlens.operators import staging, warehouse
 from ledgerlens.sources import read_table
 from ledgerlens.sources.registry import token_registry
 from ledgerlens.sources.storage import remove_scratch
+from ledgerlens.sources.versions import read_current
 
 AS_OF = "2025-05-01 00:00:00"
 
@@ -84,6 +85,10 @@ class Inputs:
             self.__dict__["_facts_shared"] = True
         return self
 
+    def use_facts(self, facts: DataFrame) -> None:
+        """Read the swap facts from a table that is already stored."""
+        self.__dict__.update(fact_swaps=facts, _facts_shared=True)
+
     def share_staged(self) -> "Inputs":
         """Stage the raw swaps and transfers once for a job that builds several layers on them.
 
@@ -122,5 +127,13 @@ class Inputs:
                      "dim_wallets", "dim_tokens", "_facts_shared", "_staged_shared"):
             self.__dict__.pop(name, None)
 
+    def target(self, name: str, store: str | None = None) -> str:
+        """Where table `name` lives: in the lasting folder `store`, or in a fresh one."""
+        return f"{store.rstrip('/')}/{name}" if store else self.run_folder(name)
+
+    def published(self, name: str, store: str | None) -> DataFrame | None:
+        """The current table `name` of `store`; None without a store or such a table."""
+        return read_current(self.spark, self.target(name, store)) if store else None
+
     def run_folder(self, job: str) -> str:
         return session.run_folder(self.spark, job)

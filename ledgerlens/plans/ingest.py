@@ -6,12 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerlens.functions import normalize_address
 from ledgerlens.operators import ingest, pricing
 from ledgerlens.plans.context import Inputs
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources.sinks import append_new_events, replace_snapshot
-from ledgerlens.sources.storage import path_exists
+from ledgerlens.schemas import TABLES
+from ledgerlens.sources.sinks import BLOCKS_PER_BUCKET, BUCKET_COLUMN, append_new_events, replace_snapshot
+from ledgerlens.sources.versions import read_current
 
 HEAD_BLOCK = 22_339_200
 
@@ -20,11 +23,12 @@ class IngestRun:
     """One ingest into a folder of raw tables: raw_swaps, raw_transfers, raw_events,
     ingest_rejects and block_checkpoints."""
 
-    def __init__(self, inp: Inputs, folder: str, loaded_at=None):
+    def __init__(self, inp: Inputs, folder: str, loaded_at=None, from_start: bool = False):
         self.inp = inp
         self.spark = inp.spark
         self.folder = folder
         self.loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+        self.from_start = from_start
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -38,7 +42,11 @@ class IngestRun:
         return ingest.decode_logs(timed).checkpoint(eager=True)
 
     def write(self, decoded: DataFrame, kinds=("Swap", "Transfer")) -> dict[str, DataFrame]:
-        """Append decoded rows, envelopes and rejects; advance checkpoints last."""
+        """Append decoded rows, envelopes and rejects; checkpoints come after them.
+
+        Envelopes are made from the stored rows of the blocks at hand, so a run that
+        stopped between two tables is completed when its logs are written again.
+        """
         inp = self.inp
         out: dict[str, DataFrame] = {}
         swaps = transfers = None
@@ -50,9 +58,13 @@ class IngestRun:
                 decoded, inp.registry, inp.table("price_quotes"), inp.table("address_labels")
             )
             out["transfers"] = append_new_events(transfers, self.path("raw_transfers"), loaded_at=self.loaded_at)
+        low, high = decoded.agg(F.min("block_number"), F.max("block_number")).first()
+        blocks = F.lit(False) if low is None else F.col("block_number").between(low, high) & F.col(BUCKET_COLUMN).between(
+            low // BLOCKS_PER_BUCKET, high // BLOCKS_PER_BUCKET
+        )
         env = ingest.event_envelopes(
-            out.get("swaps").drop("id", "created_at") if swaps is not None else None,
-            out.get("transfers").drop("id", "created_at") if transfers is not None else None,
+            self.stored("raw_swaps").filter(blocks) if swaps is not None else None,
+            self.stored("raw_transfers").filter(blocks) if transfers is not None else None,
         )
         out["events"] = append_new_events(env, self.path("raw_events"), loaded_at=self.loaded_at)
         rej = ingest.rejects(decoded.filter(F.col("event_name").isin(*kinds)))
@@ -61,26 +73,30 @@ class IngestRun:
         out["rejects"] = append_new_events(rej, self.path("ingest_rejects"), loaded_at=self.loaded_at)
         return out
 
+    def stored(self, table: str) -> DataFrame:
+        """One of the raw tables of this run's folder."""
+        schema = StructType([*TABLES[table].fields, StructField(BUCKET_COLUMN, LongType())])
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def checkpoints(self) -> DataFrame:
+        """Each contract's last ingested block: as stored by earlier runs on this folder, else as
+        landed, or none with `from_start`."""
+        stored = read_current(self.spark, self.path("block_checkpoints"))
+        if stored is not None:
+            return stored.select("contract_address", "last_block")
+        landed = self.inp.table("block_checkpoints").filter(F.lit(not self.from_start))
+        return landed.groupBy(normalize_address("contract_address").alias("contract_address")).agg(F.max("last_block").alias("last_block"))
+
     def advance_checkpoints(self, ranges: DataFrame) -> DataFrame:
         """Move each contract's last block up to its range end (even with no logs), never back;
         others keep theirs."""
-        path = self.path("block_checkpoints")
-        if path_exists(self.spark, path):
-            current = self.spark.read.parquet(path)
-        else:
-            current = self.inp.table("block_checkpoints").select(
-                F.lower(F.regexp_replace("contract_address", r"^\s+|\s+$", "")).alias("contract_address"),
-                "last_block",
-            ).groupBy("contract_address").agg(F.max("last_block").alias("last_block"))
         new = ranges.select("contract_address", F.col("to_block").alias("_new"))
-        merged = current.select("contract_address", "last_block").join(new, "contract_address", "full").select(
+        merged = self.checkpoints().join(new, "contract_address", "full").select(
             "contract_address",
             F.greatest("_new", "last_block").alias("last_block"),
             F.lit(self.loaded_at).cast("timestamp").alias("updated_at"),
         )
-        checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        stored, _ = replace_snapshot(merged, path)
+        stored, _ = replace_snapshot(merged, self.path("block_checkpoints"))
         return stored
 
 
@@ -138,15 +154,16 @@ def _bounds(ranges: DataFrame) -> tuple[int, int] | None:
 
 
 def ingest_since_checkpoint(spark: SparkSession, base_dir: str, head: int = HEAD_BLOCK,
-                            lookback: int = 200, chunk: int | None = 9) -> DataFrame:
+                            lookback: int = 200, chunk: int | None = 9, store: str | None = None) -> DataFrame:
     """One incremental pass: per contract the logs after its checkpoint, up to `chunk` blocks.
 
     from_block is the checkpoint (exclusive), to_block the inclusive end.
-    The raw tables are written first; the advanced checkpoints after them.
+    The raw tables are written first; the advanced checkpoints after them. The next pass on the
+    same `store` goes on from there.
     """
     inp = Inputs(spark, base_dir)
-    run = IngestRun(inp, inp.run_folder("ingest"))
-    starts = ingest.checkpoint_starts(inp.table("contracts"), inp.table("block_checkpoints"), head, lookback)
+    run = IngestRun(inp, store or inp.run_folder("ingest"))
+    starts = ingest.checkpoint_starts(inp.table("contracts"), run.checkpoints(), head, lookback)
     checkpoint_dir(spark)
     ranges = ingest.block_ranges(starts, head, chunk).checkpoint(eager=True)
     selected = ingest.logs_in_ranges(inp.table("chain_logs"), ranges, _bounds(ranges))
@@ -166,26 +183,25 @@ def ingest_since_checkpoint(spark: SparkSession, base_dir: str, head: int = HEAD
 
 
 def backfill_to_head(spark: SparkSession, base_dir: str, head: int = HEAD_BLOCK, lookback: int = 200,
-                     chunk: int = 9, passes_per_batch: int = 1000) -> DataFrame:
+                     chunk: int = 9, passes_per_batch: int = 1000, store: str | None = None) -> DataFrame:
     """Advance every contract's checkpoint to `head` in passes of `chunk` blocks.
 
     Passes are grouped into batches of `passes_per_batch` (each batch one
     Spark job over all contracts); the checkpoint table is written after each
-    batch, so a stopped backfill resumes from the last batch. The rows equal
-    one pass without a chunk limit.
+    batch, so a stopped backfill resumes from the last batch when it is called
+    again with the same `store`. The rows equal one pass without a chunk limit.
     """
     inp = Inputs(spark, base_dir)
-    run = IngestRun(inp, inp.run_folder("backfill"))
-    starts = ingest.checkpoint_starts(inp.table("contracts"), inp.table("block_checkpoints"), head, lookback)
+    run = IngestRun(inp, store or inp.run_folder("backfill"))
+    starts = ingest.checkpoint_starts(inp.table("contracts"), run.checkpoints(), head, lookback)
     checkpoint_dir(spark)
     starts = starts.checkpoint(eager=True)
     step = chunk * passes_per_batch
     appended = []
     while True:
-        current = spark.read.parquet(run.path("block_checkpoints")) if path_exists(
-            spark, run.path("block_checkpoints")) else None
-        now = starts if current is None else starts.select("contract_address").join(
-            current.select("contract_address", F.col("last_block").alias("start_block")), "contract_address"
+        last = run.checkpoints().withColumnRenamed("contract_address", "_contract")
+        now = starts.join(last, F.col("contract_address") == F.col("_contract"), "left").select(
+            "contract_address", F.greatest("start_block", "last_block").alias("start_block")
         )
         ranges = ingest.block_ranges(now, head, step).checkpoint(eager=True)
         if ranges.isEmpty():
@@ -226,11 +242,14 @@ def load_price_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.parse_price_payloads(inp.table("price_payloads"), inp.registry)
 
 
-def upsert_latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current price per token from all quotes; writes the current price table."""
+def upsert_latest_prices(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Current price per token: the landed quotes merged into the price table of `store`, if it has one.
+
+    The newest quote of a token wins, in whatever order batches come.
+    """
     inp = Inputs(spark, base_dir)
-    latest = pricing.upsert_latest_prices(None, inp.table("price_quotes"))
-    stored, _ = replace_snapshot(latest, inp.run_folder("token_prices"))
+    latest = pricing.upsert_latest_prices(inp.published("token_prices", store), inp.table("price_quotes"))
+    stored, _ = replace_snapshot(latest, inp.target("token_prices", store))
     return stored
 
 

@@ -85,10 +85,10 @@ def build_fact_transfers(spark: SparkSession, base_dir: str, check: bool = True,
     return facts
 
 
-def build_dim_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_dim_wallets(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Every wallet seen in swaps or transfers with activity span and swap totals; replaced in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(inp.dim_wallets, inp.run_folder("dim_wallets"))
+    stored, _ = replace_snapshot(inp.dim_wallets, inp.target("dim_wallets", store))
     return stored
 
 
@@ -103,10 +103,10 @@ def wallet_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def build_dim_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_dim_tokens(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Registry tokens with the first time each was seen; replaced in full."""
     inp = Inputs(spark, base_dir)
-    stored, _ = replace_snapshot(inp.dim_tokens, inp.run_folder("dim_tokens"))
+    stored, _ = replace_snapshot(inp.dim_tokens, inp.target("dim_tokens", store))
     return stored
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerlens.sources.versions import write_version
+
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`. An empty one may have no file to tell its columns; then `schema` does."""
@@ -20,17 +22,15 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
-def replace_snapshot(df: DataFrame, path: str, skip_empty: bool = False) -> tuple[DataFrame, bool]:
-    """Replace the table at `path` in full with `df`.
+def replace_snapshot(df: DataFrame, path: str, skip_empty: bool = False, by: str | None = None) -> tuple[DataFrame, bool]:
+    """Replace the table at `path` in full with `df`, as its next version (stored by column `by`, if given).
 
     An empty result still replaces old rows, unless `skip_empty` is set, in
     which case nothing is written. Returns (table as stored, written?).
     """
-    spark = df.sparkSession
     if skip_empty and df.isEmpty():
         return df, False
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path), True
+    return write_version(df, path, by), True
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> DataFrame:

@@ -50,3 +50,16 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     fs, hpath, _ = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, folder, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step."""
+    fs, marker, _ = _fs(spark, path)
+    if not fs.createNewFile(marker):
+        raise FileExistsError(path)

@@ -15,7 +15,7 @@ def test_swap_ingest_moves_only_swap_checkpoints_and_never_back(spark, sf_dir):
     contracts = Inputs(spark, sf_dir).table("contracts")
     kind = {r[0]: r[1] for r in contracts.select(F.lower(F.trim("address")), "event_name").collect()}
     old = {r[0]: r[1] for r in Inputs(spark, sf_dir).table("block_checkpoints").select(F.lower(F.trim("contract_address")), "last_block").collect()}
-    new = {r.contract_address: r.last_block for r in spark.read.parquet(run.path("block_checkpoints")).collect()}
+    new = {r.contract_address: r.last_block for r in run.checkpoints().collect()}
     assert all(new[c] >= n for c, n in old.items())
     assert all(new[c] == old.get(c) for c in new if kind.get(c) == "Transfer")
 
