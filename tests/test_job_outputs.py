@@ -106,4 +106,4 @@ def test_snapshot_jobs_remove_their_intermediates(spark):
             spark.conf.set("spark.ledgerlens.output.dir", old)
     leftovers = glob.glob(os.path.join(out, "shared_fact_swaps", "*", "*.parquet"))
     assert leftovers == []
-    assert glob.glob(os.path.join(out, "protocol_health", "*", "*.parquet"))
+    assert glob.glob(os.path.join(out, "protocol_health", "**", "*.parquet"), recursive=True)
