@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from dataclasses import dataclass
 
@@ -25,15 +26,32 @@ from ledgerlens.llm import words as w
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 CHUNK_ROWS = 50_000
+#: White space that is too long for the look-ahead in SPLIT, which runs out of stack on it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
-def load_encoding(ranks_file: str):
+def load_encoding(ranks_file: str, split: str = SPLIT):
     """The byte-level BPE encoding whose token ranks are in `ranks_file`; <|endoftext|> follows them."""
     import tiktoken
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(ranks_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding(ranks_file, pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def encode(encoding, spaces, text: str) -> np.ndarray:
+    """Token ids of a text; `spaces` encodes a long run of white space in one go.
+
+    Such a run is a unit by itself, but for its last character if ordinary text follows.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if ends else run.end() - 1
+        ids.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        ids.append(spaces.encode_to_numpy(text[run.start() : end]))
+        done = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[done:], allowed_special="all")])
 
 
 def cut_pieces(
@@ -48,11 +66,11 @@ def cut_pieces(
     kind = documents.schema[doc].dataType.simpleString()
 
     def cut(batches):
-        encoding = load_encoding(ranks_file)
+        encoding, spaces = load_encoding(ranks_file), load_encoding(ranks_file, r"\s+")
         for batch, texts in w.blocks(batches, "text"):
             own, rows = [], []
             for i, raw in enumerate(texts.to_pylist()):
-                ids = encoding.encode_to_numpy(raw.decode(), allowed_special="all")
+                ids = encode(encoding, spaces, raw.decode())
                 ids = np.append(ids, end).astype("<u4")
                 low, high = 0, (len(ids) - 1) % capacity + 1
                 while low < len(ids):

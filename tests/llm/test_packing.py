@@ -6,9 +6,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.packing import cut_pieces, default_ranks_file, pack, plan
+from ledgerlens.llm.packing import cut_pieces, default_ranks_file, encode, load_encoding, pack, plan
 
 
 def test_pieces_and_places(spark, prose):
@@ -56,3 +57,17 @@ def test_plan_places_every_piece_once():
 
 def test_empty_table(spark):
     assert pack(cut_pieces(spark.createDataFrame([], "doc_id bigint, text string"), default_ranks_file())).collect() == []
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 10_050 + "word", "\n" * 10_001, "x \t" + "\n " * 6000 + "\u00a0<|endoftext|> 'll", " " * 10_000 + "\x1c" + " " * 10_000 + "7"])
+def test_long_white_space_has_the_usual_tokens(text):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = default_ranks_file()
+    got = encode(load_encoding(ranks), load_encoding(ranks, r"\s+"), text)
+    assert got.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_two_million_spaces_are_packed(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id bigint, text string")
+    pieces = cut_pieces(docs, default_ranks_file())
+    assert pieces.count() > 1
