@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions import hour_bucket, is_blank, normalize_address, ts_lit
 from ledgerlens.schemas import USD_SUM
@@ -84,112 +81,27 @@ def latest_flows_per_token(flows: DataFrame, n: int = 5, newest_rows: int = 168)
     )
 
 
-_PAIR_SCHEMA = StructType(
-    [
-        StructField("token_a", StringType()),
-        StructField("token_b", StringType()),
-        StructField("n", LongType()),
-        StructField("sx", DoubleType()),
-        StructField("sy", DoubleType()),
-        StructField("sxx", DoubleType()),
-        StructField("syy", DoubleType()),
-        StructField("sxy", DoubleType()),
-        StructField("min_x", DoubleType()),
-        StructField("max_x", DoubleType()),
-        StructField("min_y", DoubleType()),
-        StructField("max_y", DoubleType()),
-    ]
-)
-
-
-def _pair_moments(batches):
-    """Partial co-moments of every token pair over the hours in one partition.
-
-    All rows of an hour are in the same partition. The hours x tokens matrix
-    of this partition gives the pair sums as matrix products, so pairs are
-    never materialised per hour; only one row per co-occurring pair leaves
-    the task.
-    """
-    frames = [b for b in batches]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    if pdf.empty:
-        return
-    x = pdf.pivot_table(index="h", columns="token_address", values="x", aggfunc="sum")
-    tokens = np.array(x.columns, dtype=object)
-    order = np.argsort(tokens)
-    tokens = tokens[order]
-    vals = x.to_numpy(dtype=float)[:, order]
-    present = ~np.isnan(vals)
-    m = present.astype(float)
-    v = np.where(present, vals, 0.0)
-    cnt = m.T @ m
-    sx = v.T @ m  # sx[a, b] = sum of x_a over hours where b is present
-    sxx = (v * v).T @ m
-    sxy = v.T @ v
-    out = []
-    t = len(tokens)
-    for a in range(t):
-        for b in range(a + 1, t):
-            if cnt[a, b] == 0:
-                continue
-            both = present[:, a] & present[:, b]
-            xa = vals[both, a]
-            xb = vals[both, b]
-            out.append(
-                (
-                    tokens[a], tokens[b], int(cnt[a, b]), sx[a, b], sx[b, a], sxx[a, b], sxx[b, a],
-                    sxy[a, b], float(xa.min()), float(xa.max()), float(xb.min()), float(xb.max()),
-                )
-            )
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _PAIR_SCHEMA.fields])
-
-
 def token_flow_correlation(flows: DataFrame) -> DataFrame:
     """Pearson correlation of hourly net flow for every token pair (token_a < token_b).
 
     Over the hours both tokens have a row; pairs with fewer than 2 such hours
-    are dropped; NULL when either series is constant over them. Values are
-    centred on each token's mean first (correlation does not change under a
-    shift) so the sums do not cancel catastrophically. Partial sums are
-    computed per partition of hours and added up per pair.
+    are dropped; NULL when either series is constant over them. Tokens meet in
+    a join on the hour, and each task reduces its pairs to running moments, so
+    the second shuffle carries one row per pair and task. Flows are first centred on each
+    token's mean, which changes no correlation, so large ones do not cancel out.
     """
-    x = flows.select(
-        F.unix_seconds("hour_bucket").alias("h"),
-        "token_address",
-        F.col("net_flow_usd").cast("double").alias("x"),
-    )
-    means = x.groupBy("token_address").agg(F.avg("x").alias("_mu"))
-    centred = x.join(means, "token_address").select("h", "token_address", (F.col("x") - F.col("_mu")).alias("x"))
-    parts = centred.repartition("h").mapInPandas(_pair_moments, _PAIR_SCHEMA)
-    s = parts.groupBy("token_a", "token_b").agg(
-        F.sum("n").alias("n"),
-        F.sum("sx").alias("sx"),
-        F.sum("sy").alias("sy"),
-        F.sum("sxx").alias("sxx"),
-        F.sum("syy").alias("syy"),
-        F.sum("sxy").alias("sxy"),
-        F.min("min_x").alias("min_x"),
-        F.max("max_x").alias("max_x"),
-        F.min("min_y").alias("min_y"),
-        F.max("max_y").alias("max_y"),
-    )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    constant = (F.col("min_x") == F.col("max_x")) | (F.col("min_y") == F.col("max_y"))
-    corr = F.when(constant, F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
-    )
-    return s.filter(F.col("n") >= 2).select(
-        "token_a", "token_b", F.col("n").alias("common_hours"), corr.alias("correlation")
+    hours = flows.select("hour_bucket", "token_address", F.col("net_flow_usd").cast("double").alias("flow"))
+    means = hours.groupBy("token_address").agg(F.avg("flow").alias("mean"))
+    hours = hours.join(means, "token_address").select("hour_bucket", "token_address", (F.col("flow") - F.col("mean")).alias("flow"))
+    a = hours.withColumnsRenamed({"token_address": "token_a", "flow": "x"})
+    b = hours.withColumnsRenamed({"token_address": "token_b", "flow": "y"})
+    spread = F.stddev_pop("x") * F.stddev_pop("y")
+    constant = (F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))
+    corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.covar_pop("x", "y"), spread)))
+    return (
+        a.join(b, "hour_bucket")
+        .filter("token_a < token_b")
+        .groupBy("token_a", "token_b")
+        .agg(F.count("*").alias("common_hours"), F.when(~constant, corr).alias("correlation"))
+        .filter("common_hours >= 2")
     )
-
-
-def filter_token(df: DataFrame, token: str | None, column: str = "token_address") -> DataFrame:
-    if token is None or not str(token).strip():
-        return df
-    return df.filter(F.col(column) == normalize_address(F.lit(token)))

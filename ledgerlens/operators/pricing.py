@@ -91,46 +91,43 @@ def price_as_of(events: DataFrame, quotes: DataFrame, token: str, ts: str,
                 fresh_seconds: int = FRESH_SECONDS) -> DataFrame:
     """As-of join: attach to each event the latest positive quote of `token` at or before `ts`.
 
-    Each quote is valid from its time until the token's next quote; the
-    validity intervals are cut into UTC hours, and events join them on
-    (token, hour) plus the interval condition. No window runs over the
-    events, so a token carrying most of the traffic is spread over its hours
-    (and AQE splits a hot hour); the exploded quote side grows with tokens x
-    hours, not with events. Ties on fetched_at take the largest price.
+    A quote is valid until the token's next one. These closed intervals are cut
+    into UTC hours, and events join them on (token, hour) plus the interval
+    condition, so a token with most of the traffic is spread over its hours.
+    The last quote of each token has no end and is not cut: it is one row per
+    token, joined to the events from its time on, however late they are. No
+    window runs over the events, and they are read once. Ties on fetched_at
+    take the largest price.
     Adds quote_fetched_at, quote_price, quote_age_seconds and is_fresh.
     """
-    q = (
-        quotes.select(normalize_address("token_address").alias("_tok"), "fetched_at", "price_usd")
-        .filter(F.col("price_usd").isNotNull() & (F.col("price_usd") > 0))
-        .groupBy("_tok", "fetched_at")
-        .agg(F.max("price_usd").alias("_price"))
+    history = (
+        quotes.select(normalize_address("token_address").alias("_token"), "fetched_at", "price_usd")
+        .filter(F.col("price_usd") > 0)
+        .groupBy("_token", "fetched_at")
+        .agg(F.max("price_usd").alias("price"))
     )
-    # Quotes of one token form its price history: one row per fetch time.
-    nxt = F.lead("fetched_at").over(Window.partitionBy("_tok").orderBy("fetched_at"))
-    last_event = events.select(F.max(ts)).scalar()
-    spans = q.withColumn("_until", nxt)
-    end = F.coalesce(F.col("_until"), F.greatest(last_event, F.col("fetched_at")) + F.expr("INTERVAL 1 HOUR"))
+    following = F.lead("fetched_at").over(Window.partitionBy("_token").orderBy("fetched_at"))
+    spans = history.select("_token", F.struct("fetched_at", "price").alias("_quote"), following.alias("_until"))
     hours = F.sequence(
-        F.date_trunc("hour", "fetched_at"),
-        F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND")),
+        F.date_trunc("hour", "_quote.fetched_at"),
+        F.date_trunc("hour", F.col("_until") - F.expr("INTERVAL 1 MICROSECOND")),
         F.expr("INTERVAL 1 HOUR"),
     )
-    spans = spans.select(
-        "_tok", "fetched_at", "_until", "_price", F.explode(hours).alias("_hour")
+    closed = spans.filter("_until IS NOT NULL").withColumn("_hour", F.explode(hours)).alias("closed")
+    last = spans.filter("_until IS NULL").alias("last")
+    time = F.col(f"event.{ts}")
+    within = (
+        (F.col(f"event.{token}") == F.col("closed._token"))
+        & (F.date_trunc("hour", time) == F.col("closed._hour"))
+        & (F.col("closed._quote.fetched_at") <= time)
+        & (time < F.col("closed._until"))
     )
-    ev = events.withColumn("_hour", F.date_trunc("hour", ts)).withColumn("_key", F.col(token))
-    cond = (
-        (ev["_key"] == spans["_tok"])
-        & (ev["_hour"] == spans["_hour"])
-        & (spans["fetched_at"] <= ev[ts])
-        & (spans["_until"].isNull() | (ev[ts] < spans["_until"]))
+    since = (F.col(f"event.{token}") == F.col("last._token")) & (F.col("last._quote.fetched_at") <= time)
+    quote = F.coalesce("last._quote", "closed._quote")
+    out = (
+        events.alias("event").join(closed, within, "left").join(last, since, "left")
+        .select("event.*", quote.fetched_at.alias("quote_fetched_at"), quote.price.alias("quote_price"))
     )
-    joined = ev.alias("e").join(spans.alias("s"), cond, "left")
-    out = joined.select(
-        "e.*",
-        F.col("s.fetched_at").alias("quote_fetched_at"),
-        F.col("s._price").alias("quote_price"),
-    ).drop("_hour", "_key")
     age = whole_seconds_between(F.col("quote_fetched_at"), F.col(ts))
     return out.withColumns({
         "quote_age_seconds": age,

@@ -58,6 +58,16 @@ def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date") -> Da
     return read_back(spark, path, df.schema)
 
 
+def empty_partitions(df: DataFrame, path: str, values: list, by: str) -> None:
+    """Leave the partitions `values` of the table at `path` without rows; `df` gives the columns.
+
+    A dynamic overwrite only replaces partitions it has rows for.
+    """
+    nothing = df.drop(by).limit(0)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
     """Write a CSV folder with a header row; NULL is an empty field and text is quoted.
 

@@ -98,12 +98,15 @@ def test_refresh_carries_a_rollup_across_a_column_change(spark):
 
     inp = Inputs(spark, support.data_dir("odd"))
     cutoff = inc.CUTOFF
-    old_facts = warehouse.fact_swaps(staging.stage_swaps(inp.raw_swaps.filter(F.col("created_at") < F.lit(cutoff))))
+    before = staging.stage_swaps(inp.raw_swaps.filter(F.col("created_at") < F.lit(cutoff)))
+    old_facts = warehouse.fact_swaps(before, with_event_date=True)
     # The stored rollup is an older shape: no max_size yet, and a column since removed.
     older = rollups.hourly_volume(old_facts).drop("max_size").withColumn("legacy", F.lit(1))
     path = os.path.join(tempfile.mkdtemp(prefix="reshape-"), "hourly")
     write_partitioned(older.withColumn("part_date", date_bucket("hour_bucket")), path, by="part_date")
-    out = inc.refresh_rollup(spark, path, old_facts, inp.fact_swaps, "hour", inc._landed_facts(inp, cutoff))
+    landed = inc.Landed(inp, inp.raw_swaps, cutoff)
+    fresh = warehouse.fact_swaps(staging.stage_swaps(landed.copies), with_event_date=True)
+    out = inc.refresh_rollup(spark, path, old_facts, fresh, landed.dates, "hour")
     assert out.columns == rollups.HOURLY_COLUMNS
     full = {(r.hour_bucket, r.token_address): r for r in rollups.hourly_volume(inp.fact_swaps).collect()}
     got = out.collect()
