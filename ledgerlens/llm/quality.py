@@ -3,8 +3,11 @@
 Plain counts reject texts that are too short or repeat themselves. The rest is
 judged by how much likelier its n-grams (single words by default) are under a trusted
 part of the corpus than under the whole of it. Both are multinomials over all n-grams
-that occur, counted over every document, so the model grows with the vocabulary. The mean log ratio per n-gram does not depend on the
-length, and a fixed threshold decides.
+that occur, counted over every document, so the model grows with the vocabulary. The mean
+log ratio per n-gram does not depend on the length, and a fixed threshold decides.
+
+Frequent n-grams make up most of any text. Their ratios are looked up where the text is, so
+only the rare rest is shuffled to its ratios, and no n-gram that fills the corpus is a join key.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from ledgerlens import session
 from ledgerlens.llm.expressions import bind, covered, runs, spaced_words
 from ledgerlens.llm.stages import stored
 
-#: Up to so many different n-grams, their ratios are sent to every executor; more are joined by a shuffle.
-BROADCAST = 1 << 21
+#: The most n-grams whose ratios are sent to every executor. They are the most frequent ones, so few texts' words are shuffled.
+BROADCAST = 1 << 20
 _KEYS = ["_quality_text_1", "_quality_text_2"]
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -37,17 +40,23 @@ def _ngrams(words: Column, size: int) -> Column:
 
 
 def log_ratios(documents: DataFrame, text: str = "text", trusted: Column | None = None, ngram: int = 1) -> DataFrame:
-    """Log ratio of trusted to overall frequency, in millionths, for each n-gram `code`, with one added to every count."""
+    """Log ratio of trusted to overall frequency, in millionths, for each n-gram `code`, with one added to every count.
+
+    `frequent` marks the most frequent ones, at most BROADCAST.
+    """
     trusted = plain_prose(F.col(text)) if trusted is None else trusted
     # The first explode keeps Spark from finding trust anew for each n-gram.
     parts = documents.select(trusted.alias("trusted"), _ngrams(spaced_words(F.col(text)), ngram).alias("codes"))
     parts = parts.select(F.explode(F.array(F.struct("trusted", "codes"))).alias("p")).select("p.trusted", F.explode("p.codes").alias("code"))
     counts = parts.groupBy("code").agg((F.count("*") + 1).alias("n"), (F.count_if("trusted") + 1).alias("t"))
-    counts = stored(counts, "quality_counts")
-    size, n, t = counts.agg(F.count("*"), F.sum("n"), F.sum("t")).first()
+    counts = stored(counts.withColumn("level", F.length(F.bin("n"))), "quality_counts")
+    # One row for each binary length of a count.
+    levels = counts.groupBy("level").agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.sum("t").alias("t")).collect()
+    n, t = sum(x.n for x in levels), sum(x.t for x in levels)
+    above = {x.level: sum(y["size"] for y in levels if y.level >= x.level) for x in levels}
+    lowest = min((level for level, size in above.items() if size <= BROADCAST), default=64)
     ratio = F.log(F.col("t") / F.col("n") * F.lit((n or 1) / (t or 1)))
-    ratios = counts.select("code", F.round(ratio * 1_000_000).cast("bigint").alias("ratio"))
-    return F.broadcast(ratios) if size <= BROADCAST else ratios
+    return counts.select("code", F.round(ratio * 1_000_000).cast("bigint").alias("ratio"), (F.col("level") >= lowest).alias("frequent"))
 
 
 def _keyed(documents: DataFrame, text: str) -> DataFrame:
@@ -59,8 +68,14 @@ def _keyed(documents: DataFrame, text: str) -> DataFrame:
 def _mean_ratios(documents: DataFrame, text: str, trusted: Column | None, ngram: int) -> DataFrame:
     """The mean log ratio of each text; copies share one, as they do not change the mean."""
     codes = _keyed(documents, text).select(*_KEYS, F.explode(_ngrams(spaced_words(F.col(text)), ngram)).alias("code"))
-    sums = codes.join(log_ratios(documents, text, trusted, ngram), "code").groupBy(*_KEYS)
-    return stored(sums.agg((F.sum("ratio") / F.count("*") / 1_000_000).alias("_quality_ratio")), "quality_ratios")
+    ratios = log_ratios(documents, text, trusted, ngram)
+    frequent = F.broadcast(ratios.filter("frequent").select("code", "ratio"))
+    rare = codes.join(frequent, "code", "left_anti").join(ratios.filter("NOT frequent").select("code", "ratio"), "code")
+    # Each part is reduced to one row per text and task before it is shuffled by text.
+    total = [F.sum("ratio").alias("total"), F.count("*").alias("n")]
+    parts = [x.groupBy(*_KEYS).agg(*total) for x in (codes.join(frequent, "code"), rare)]
+    mean = F.sum("total") / F.sum("n") / 1_000_000
+    return stored(parts[0].union(parts[1]).groupBy(*_KEYS).agg(mean.alias("_quality_ratio")), "quality_ratios")
 
 
 def _repeated_words(codes: Column) -> Column:

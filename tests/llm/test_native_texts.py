@@ -1,5 +1,6 @@
 """Quality counts, sharding, line dedup, chat formatting and licence scans against plain Python."""
 
+import math
 import random
 import re
 import zlib
@@ -7,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat
+from ledgerlens.llm import chat, quality
 from ledgerlens.llm.licenses import TEMPLATES, scan_licenses
 from ledgerlens.llm.line_dedup import drop_repeated_lines
 from ledgerlens.llm.quality import log_ratios, rate_quality
@@ -58,6 +59,24 @@ def test_every_word_has_a_ratio_of_its_own(spark):
     assert sorted(r["count"] for r in ratios) == [1, 20_000, 20_000]
 
 
+def test_verdicts_do_not_depend_on_what_is_broadcast(spark, prose, monkeypatch):
+    rows = [(i, " ".join(prose(40, i) + ([f"rare{i}", "&"] if i % 3 else []))) for i in range(90)] + [(90, None), (91, "")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def verdicts(most):
+        monkeypatch.setattr(quality, "BROADCAST", most)
+        return {r.doc_id: r.log_ratio for r in rate_quality(frame).select("doc_id", "quality.log_ratio").collect()}
+
+    whole = verdicts(1 << 20)
+    assert whole == verdicts(100) == verdicts(0)
+    trusted = Counter(w for _, t in rows for w in split(t) if "&" not in t)
+    counted = Counter(w for _, t in rows for w in split(t))
+    n, t = (sum(c.values()) + len(counted) for c in (counted, trusted))
+    for doc, text in rows[:90]:
+        ratios = [math.log((trusted[w] + 1) / (counted[w] + 1) * n / t) for w in split(text)]
+        assert abs(whole[doc] - sum(ratios) / len(ratios)) < 1e-5
+
+
 def test_shards_are_even_and_positions_gapless(spark, prose):
     rows = [(i, " ".join(prose(random.Random(i).randint(1, 200), i))) for i in range(3000)]
     rows += [(None, "same")] * 300 + [(5000, None), (5001, ""), (5002, "é" * 20_000)]
