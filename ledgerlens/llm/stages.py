@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import session
+from ledgerlens.sources.storage import remove_scratch
+
+_blocks: list[list[str]] = []
+
+
+@contextmanager
+def discarding(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `stored` writes inside the block when it ends.
+
+    For a block that also writes its result: nothing may read these tables afterwards.
+    """
+    _blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _blocks.pop():
+            remove_scratch(spark, path)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -15,5 +35,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = session.run_folder(spark, name)
+    if _blocks:
+        _blocks[-1].append(path)
     frame.write.parquet(path)
     return spark.read.parquet(path)
