@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import hour_bucket, is_blank, normalize_address, ts_lit
+from ledgerlens.functions import hour_bucket, is_blank, ts_lit
 from ledgerlens.schemas import USD_SUM
 
 FLOW_COLUMNS = [

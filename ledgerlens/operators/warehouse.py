@@ -126,11 +126,6 @@ def wallet_touches(staged_swaps: DataFrame, staged_transfers: DataFrame) -> Data
     return swaps.unionByName(transfers).filter(F.col("wallet_address").isNotNull())
 
 
-def wallet_universe(staged_swaps: DataFrame, staged_transfers: DataFrame) -> DataFrame:
-    """Distinct wallets over the roles of `wallet_touches`."""
-    return wallet_touches(staged_swaps, staged_transfers).select("wallet_address").distinct()
-
-
 def wallet_activity(staged_swaps: DataFrame, staged_transfers: DataFrame) -> DataFrame:
     """First and last touch, swap count and swap volume per wallet, in one aggregate.
 
