@@ -81,8 +81,10 @@ def drop_repeated_lines(
             F.when(n > 0, F.xxhash64(words)).alias("code"), F.when(n >= tolerant_words, _halves(words)).alias("halves")
         )
 
-    place = F.coalesce(F.col(doc).cast("bigint"), F.lit(_LAST)).alias("doc")
-    lines = cut.select("row", "at", place, bind(_codes(F.col("line")), described).alias("d"))
+    # Whole numbers are the compact case; ids of any other type are compared as they are.
+    whole = documents.schema[doc].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint")
+    place = F.coalesce(F.col(doc).cast("bigint"), F.lit(_LAST)) if whole else F.struct(F.col(doc).isNull(), F.col(doc))
+    lines = cut.select("row", "at", place.alias("doc"), bind(_codes(F.col("line")), described).alias("d"))
     lines = stored(lines.select("row", "at", "doc", "d.*").filter("code IS NOT NULL"), "lines")
 
     firsts = lines.groupBy("code").agg(F.min(order).alias("first"), F.count("*").alias("n"))

@@ -156,6 +156,13 @@ def test_lines_against_all_pairs(spark, prose):
     assert drop_repeated_lines(frame.limit(0)).collect() == []
 
 
+def test_lines_of_documents_with_text_ids(spark, prose):
+    line, other = " ".join(prose(12, 1)), " ".join(prose(12, 2))
+    rows = [("b", line), ("a", line + " more\n" + other), (None, other + "\nown"), ("10", "x"), ("9", "x\ny")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {"b": "", "a": line + " more\n" + other, None: "own", "10": "x", "9": "y"}
+
+
 def test_event_log_becomes_turns(spark):
     # An event log made up for this test: streamed pieces, an edit, a regenerated answer, a replayed event.
     control = "<|im_end|><|im_start|>assistant ok <\\| <<|"
