@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,62 +79,98 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(points: DataFrame) -> RDD:
+    """The feature arrays of many wallets at a time, as matrices with a row for each feature."""
+
+    def packed(batches):
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], ["block"])
+
+    return points.mapInArrow(packed, "block binary").rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, len(FEATURES)).T)
+
+
+def _nearest(blocks: RDD, centres: np.ndarray) -> np.ndarray:
+    """For each start and centre: number, feature sums and squared distances of the wallets nearest to it.
+
+    `centres` holds the centres of several starts; one pass over the wallets serves them all.
+    """
+    starts, k, _ = centres.shape
+
+    def sums(x):
+        squares = sum((row - centres[:, :, i, None]) ** 2 for i, row in enumerate(x))
+        place = (squares.argmin(1) + np.arange(starts)[:, None] * k).ravel()
+        weights = (np.ones(place.size), *(np.tile(row, starts) for row in x), squares.min(1).ravel())
+        return np.array([np.bincount(place, w, starts * k) for w in weights])
+
+    return blocks.map(sums).reduce(np.add).T.reshape(starts, k, -1)
+
+
+def _converge(blocks: RDD, centres: np.ndarray, tol: float, max_iter: float = float("inf")) -> tuple[np.ndarray, np.ndarray]:
+    """Move the centres of all starts to the mean of their wallets until none moves farther than `tol`.
+
+    Gives the centres and each start's sum of squared distances. A centre without wallets stays where it is.
+    """
+    centres, cost = centres.copy(), np.zeros(len(centres))
+    moving, passes = np.arange(len(centres)), 0
+    while len(moving) and passes < max_iter:
+        found, old = _nearest(blocks, centres[moving]), centres[moving]
+        n, used = found[..., :1], found[..., :1] > 0
+        centres[moving] = np.where(used, found[..., 1:-1] / np.maximum(n, 1), old)
+        cost[moving] = found[..., -1].sum(1)
+        step = np.subtract(centres[moving], old, out=np.zeros_like(old), where=used)
+        moving, passes = moving[np.sqrt((step**2).sum(2)).max(1) > tol], passes + 1
+    return centres, cost
+
+
 def cluster_wallets(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10,
                     max_iter: int = 100) -> DataFrame:
-    """K-means (MLlib) on the three features, best of `restarts` seeds by cost.
+    """K-means on the three features, best of `restarts` starts by cost.
 
     Clusters are numbered by descending f_volume of their centre, so id 1 is
     the second-highest volume cluster. Fewer than k wallets give no rows;
-    wallets with a NaN feature cannot be placed and get a NULL cluster. The
-    best start is run again until it converges, so each centre is the mean of
-    its wallets and each wallet is nearest its own centre.
+    wallets with a NaN feature cannot be placed and get a NULL cluster. MLlib
+    chooses the first centres of each start (k-means||). All starts then move
+    together, so ten of them read the wallets as often as the slowest one. The
+    best goes on until it converges, so each centre is the mean of its wallets
+    and each wallet is nearest its own centre.
     """
     spark = features.sparkSession
-    finite = features.filter(
-        ~F.isnan("f_recency") & ~F.isnan("f_frequency") & ~F.isnan("f_volume")
-    )
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(finite)
-    vec = vec.select("wallet_address", "features").persist()
+    # MLlib takes arrays that cannot hold nulls.
+    features = features.select("wallet_address", *[F.coalesce(c, F.lit(float("nan"))).alias(c) for c in FEATURES])
+    unplaced = F.isnan("f_recency") | F.isnan("f_frequency") | F.isnan("f_volume")
+    points = features.filter(~unplaced).select(F.array(*FEATURES).alias("features")).persist()
+    blocks = _blocks(points).persist()
     try:
-        n = vec.count()
-        if n < k:
+        if points.count() < k:
             return spark.createDataFrame([], "wallet_address string, cluster_id int, centre_distance double")
 
-        def run(i, iterations, tol):
-            return KMeans(k=k, seed=seed + i, maxIter=iterations, tol=tol, initMode="k-means||").fit(vec)
+        def first_centres(i):
+            found = KMeans(k=k, seed=seed + i, maxIter=0, initMode="k-means||").fit(points).clusterCenters()
+            return np.array([*found, *[[np.inf] * len(FEATURES)] * (k - len(found))])  # fewer distinct wallets than k
 
-        def cost(i):
-            return run(i, max_iter, 1e-4).summary.trainingCost, i
-
-        # The restarts are independent Spark jobs over the cached features;
+        # The starts are independent Spark jobs over the cached features;
         # submitting them from threads lets the scheduler run them side by side.
         with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
-            best = min(pool.map(cost, range(restarts)))[1]
-        model = run(best, max_iter, 0.0)
-        while model.summary.numIter >= max_iter:
-            max_iter *= 4
-            model = run(best, max_iter, 0.0)
-        centres = [list(map(float, c)) for c in model.clusterCenters()]
-        order = sorted(range(len(centres)), key=lambda i: -centres[i][2])
-        renumber = {old: new for new, old in enumerate(order)}
-        centre_rows = [(old, renumber[old], *centres[old]) for old in range(len(centres))]
-        centre_df = spark.createDataFrame(
-            centre_rows, "prediction int, cluster_id int, c0 double, c1 double, c2 double"
-        )
-        assigned = model.transform(vec).select(
-            "wallet_address", F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("features").alias("x"),
-        )
-        j = assigned.join(F.broadcast(centre_df), "prediction")
-        dist = F.sqrt(
-            sum((F.col("x")[i] - F.col(f"c{i}")) ** 2 for i in range(3))
-        )
-        unplaced = features.filter(F.isnan("f_recency") | F.isnan("f_frequency") | F.isnan("f_volume")).select(
-            "wallet_address", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("centre_distance")
-        )
-        return j.select("wallet_address", "cluster_id", dist.alias("centre_distance")).unionByName(unplaced)
+            starts = np.array(list(pool.map(first_centres, range(restarts))))
+        centres, cost = _converge(blocks, starts, 1e-4, max_iter)
+        centres = _converge(blocks, centres[[cost.argmin()]], 1e-10)[0][0]
     finally:
-        vec.unpersist()
+        blocks.unpersist()
+        points.unpersist()
+    centres = [c for c in centres.tolist() if np.isfinite(c).all()]
+    rank = {old: new for new, old in enumerate(sorted(range(len(centres)), key=lambda i: -centres[i][2]))}
+
+    def squares(centre):
+        return sum((F.col(c) - F.lit(x)) * (F.col(c) - F.lit(x)) for c, x in zip(FEATURES, centre))
+
+    nearest = F.array_min(F.array(*[
+        F.struct(squares(c).alias("d"), F.lit(i).alias("i"), F.lit(rank[i]).alias("id")) for i, c in enumerate(centres)
+    ]))
+    placed = features.select("wallet_address", F.when(~unplaced, nearest).alias("near"))
+    return placed.select(
+        "wallet_address", F.col("near.id").alias("cluster_id"), F.sqrt("near.d").alias("centre_distance")
+    )
 
 
 def whale_wallets(rfm: DataFrame, share: float = 0.01, large_swap_usd: float = 50_000) -> DataFrame:

@@ -288,3 +288,20 @@ def test_limits_are_checked():
     with pytest.raises(ValueError):
         serving.check_limit(11, 10)
     assert serving.check_limit(10, 10) == 10
+
+
+def test_kmeans_starts_share_their_passes(spark):
+    import random
+
+    rnd = random.Random(1)
+    feats = spark.createDataFrame([(f"w{i}", rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(3000)],
+                                  "wallet_address string, f_recency double, f_frequency double, f_volume double")
+
+    def jobs(restarts):
+        tracker = spark.sparkContext.statusTracker()
+        before = len(tracker.getJobIdsForGroup(None))
+        segments.cluster_wallets(feats, restarts=restarts)
+        return len(tracker.getJobIdsForGroup(None)) - before
+
+    # A further start has to find its first centres, but reads the wallets together with the others after that.
+    assert jobs(6) - jobs(1) < 5 * 20
