@@ -121,19 +121,18 @@ def rate_quality(
 
     n_lines = bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
-    def verdict(c: Column) -> Column:
-        failed = (c.n_words < min_words) | (100 * c.repeated > max_repeated_percent * c.n_words)
-        ratio = F.coalesce(F.col("_quality_ratio"), F.lit(0.0))
+    def base(c: Column) -> Column:
         return F.struct(
             c.n_words.alias("n_words"),
             c.word_chars.alias("word_chars"),
             F.size(F.regexp_extract_all(body, F.lit(SYMBOLS), F.lit(0))).cast("bigint").alias("n_symbols"),
             n_lines.cast("bigint").alias("n_dup_lines"),
             c.repeated.cast("bigint").alias("n_repeat_words"),
-            failed.alias("base_failed"),
-            ratio.alias("log_ratio"),
-            (~failed & (ratio >= threshold)).alias("kept"),
+            ((c.n_words < min_words) | (100 * c.repeated > max_repeated_percent * c.n_words)).alias("base_failed"),
         )
 
-    rated = _keyed(documents, text).join(means, _KEYS, "left")
-    return rated.withColumn("quality", bind(bind(spaced_words(F.col(text)), counts), verdict)).drop(*_KEYS, "_quality_ratio")
+    # Counted before the join, so that a reader of the verdicts alone does not shuffle the texts.
+    counted = _keyed(documents, text).withColumn("quality", bind(bind(spaced_words(F.col(text)), counts), base))
+    quality, ratio = F.col("quality"), F.coalesce(F.col("_quality_ratio"), F.lit(0.0))
+    verdict = quality.withField("log_ratio", ratio).withField("kept", ~quality.base_failed & (ratio >= threshold))
+    return counted.join(means, _KEYS, "left").withColumn("quality", verdict).drop(*_KEYS, "_quality_ratio")

@@ -237,3 +237,17 @@ def test_related_licences_are_told_apart(spark, prose):
     got = {r.doc_id: r.licenses for r in scan_licenses(spark.createDataFrame(rows + both, "doc_id bigint, text string")).collect()}
     assert got.pop(1000) == ["GPL-2.0", "GPL-3.0"]
     assert got == {i: [headers[i // 20][1]] for i, _ in rows}
+
+
+def test_verdicts_do_not_shuffle_the_texts(spark):
+    rows = [(i, f"made up text number {i} with a few more words than the rules ask for") for i in range(20)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rated = rate_quality(spark.createDataFrame(rows, "doc_id bigint, body string"), text="body").select("doc_id", "quality.*")
+        plan = rated._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert rated.filter("n_words = 15").count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert shuffled and not any("body#" in part for part in shuffled)
