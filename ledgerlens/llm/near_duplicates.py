@@ -8,14 +8,19 @@ size bands, and a set also signs for the next band if a partner may fall into it
 
 There are more than half as many parts as shingles may differ, so two sets at the
 threshold always agree in some part. Small sets are cut anew several times, because the
-part they agree in may be empty. Large sets sign PARTS of their parts, each of which
-agrees with a chance of about one half. One shared signature makes a candidate, and every
-candidate is verified on the full sets.
+part they agree in may be empty. Larger sets sign PARTS of their parts at most, each of which
+agrees with a chance of one half or more. The smaller a set is within its band, the less its
+partners can differ from it and the more parts agree, so it signs only as many as keep the
+chance of a miss at MISSED. One shared signature makes a candidate, and every candidate is
+verified on the full sets.
 
 Copies are one node. Candidates inside a group that shares a signature first link
-to one member; only members that are then still in different components are
-compared with each other. So a group of near copies costs as many pairs as it has
-members, and no link that joins two components is lost.
+to its smallest member. Those that are then in another component than that member are
+compared with one more member of its component, a different one for each signature: a
+near copy that is too far from the smallest member is close to some of the others.
+Only members that are still in different components are compared with each other. So a
+group of near copies costs about as many pairs as it has members, and no link that
+joins two components is lost.
 
 Texts that only have a passage in common may still share signatures, and thousands of
 them would give millions of pairs. So each set has a parity sketch, longer for larger
@@ -26,9 +31,11 @@ threshold are dropped before their sets are compared, and within groups as they
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import session
@@ -38,6 +45,8 @@ from ledgerlens.llm.stages import stored
 #: The most parts that a set signs, and the fewest, counting those of every cut.
 PARTS = 40
 LEAST_PARTS = 20
+#: The chance that a pair at the threshold shares no signature, for sets that sign fewer than all parts.
+MISSED = 1e-12
 SKETCH_BITS = 1024
 _SIDES = ((0, 1), (0, 2), (1, 2))
 
@@ -54,11 +63,24 @@ def bands(n: int, share: float) -> tuple[int, ...]:
     return (band, band + 1)[: 1 + (n >= share * 2 ** (band + 1))] if n else ()
 
 
-def signatures(features: np.ndarray, band: int, share: float) -> np.ndarray:
-    """Codes that similar sets of a size band have in common, for distinct features."""
+def parts_signed(n: int, band: int, share: float) -> tuple[int, int, int]:
+    """The parts of each cut in a size band, how many of them a set of n features signs, and the cuts."""
     differ = int((2 ** (band + 2) - 2) * (1 - share) / (1 + share) + 1e-6)
     parts = differ // 2 + 1
-    signed, cuts = min(parts, PARTS), -(-LEAST_PARTS // parts)
+    cuts = -(-LEAST_PARTS // parts)
+    if n < 48:
+        return parts, min(parts, PARTS), cuts
+    # Features per cell that differ and that agree, for the largest partner at the threshold.
+    both = (n + min(n / share, 2 ** (band + 1) - 1)) / (1 + share) / (parts * 3)
+    same, empty = math.exp(-both * (1 - share)), math.exp(-both * share)
+    agree = same**3 * (1 - empty**3) + 3 * same**2 * (1 - same) * (1 - empty**2)
+    enough = math.ceil(math.log(MISSED) / math.log(max(1 - agree, MISSED)))
+    return parts, min(parts, PARTS, -(-enough // cuts)), cuts
+
+
+def signatures(features: np.ndarray, band: int, share: float) -> np.ndarray:
+    """Codes that similar sets of a size band have in common, for distinct features."""
+    parts, signed, cuts = parts_signed(len(features), band, share)
     turn = np.arange(cuts, dtype=np.uint64)[:, None]
     codes = w.mix(features + turn * np.uint64(0x9E3779B97F4A7C15))
     cell = (codes.astype(np.float64) * (parts * 3 / 2.0**64)).astype(np.int64).clip(0, parts * 3 - 1)
@@ -67,9 +89,10 @@ def signatures(features: np.ndarray, band: int, share: float) -> np.ndarray:
     held = np.zeros(cuts * signed * 3, np.uint64)
     np.add.at(held, cell, w.mix(codes))
     held = held.reshape(-1, 3)
+    part = (turn.astype(np.int64) * parts + np.arange(signed)).ravel()
     out = []
     for side, (left, right) in enumerate(_SIDES):
-        salt = ((np.arange(len(held)) * 3 + side) * 64 + band + 1).astype(np.uint64)
+        salt = ((part * 3 + side) * 64 + band + 1).astype(np.uint64)
         code = w.mix(held[:, left] * np.uint64(3) + w.mix(held[:, right] + salt))
         out.append(code[(held[:, left] != 0) | (held[:, right] != 0)])
     return np.unique(np.concatenate(out))
@@ -85,7 +108,7 @@ def _sampled(band):
 
 def sketch(features: np.ndarray, band: int) -> np.ndarray:
     """Parities of how many features fall on each of up to SKETCH_BITS places, as 64-bit numbers."""
-    bits = min(max(64, 2 ** (band + 2)), SKETCH_BITS)
+    bits = min(max(64, 2 ** (band + 3)), SKETCH_BITS)
     held = features[: np.searchsorted(features, np.uint64(min(int(2**64 * _sampled(band)), 2**64 - 1)), "right")]
     places = (w.mix(held) % np.uint64(bits)).astype(np.int64)
     return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.int64)
@@ -106,6 +129,16 @@ def may_link(left: str, right: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ <= most + 6 * F.sqrt(most * (1 - share)) + 1e-6)
 
 
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """The rows (node, band, signature) whose signature several nodes have, with the smallest of these as `centre`.
+
+    Signatures are by far the largest table here, so they are shuffled only once.
+    """
+    group = Window.partitionBy("signature", "band")
+    found = signed.select("*", F.min("node").over(group).alias("centre"), F.max("node").over(group).alias("last"))
+    return found.filter("centre < last").drop("last").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node (`root`) reachable from each `node` of `edges` (a, b), by alternating stars."""
 
@@ -165,8 +198,7 @@ def near_duplicate_groups(
     firsts = sets.join(nodes.select(F.col("code"), F.col("node").alias("doc")), ["code", "doc"], "left_semi")
     signed = firsts.select(F.col("doc").alias("node"), "band", F.posexplode("signed").alias("next", "codes"))
     signed = signed.select("node", (F.col("band") + F.col("next")).alias("band"), F.explode("codes").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    members = stored(signed.join(shared.select("signature"), "signature").distinct(), "near_duplicate_members")
+    members = stored(shared_signatures(signed), "near_duplicate_members")
     sketches = firsts.select(F.col("doc").alias("node"), "n", "band", F.posexplode("sketches").alias("next", "sketch"))
     sketches = sketches.select("node", "n", (F.col("band") + F.col("next")).alias("band"), "sketch").distinct()
     sketches = stored(sketches.join(members.select("node").distinct(), "node"), "near_duplicate_sketches")
@@ -188,23 +220,32 @@ def near_duplicate_groups(
         common = F.size(F.array_intersect("left", "right"))
         return both.filter(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b").checkpoint()
 
-    centre = members.groupBy("signature", "band").agg(F.min("node").alias("a"))
-    spokes = members.withColumnRenamed("node", "b").join(centre, ["signature", "band"]).filter("a < b")
-    spokes = spokes.select("a", "b", "band").distinct().alias("pair")
-    for side in ("a", "b"):
-        same = (F.col(f"{side}_set.node") == F.col(f"pair.{side}")) & (F.col(f"{side}_set.band") == F.col("pair.band"))
-        spokes = spokes.join(sketches.alias(f"{side}_set"), same)
-    links = verified(spokes.filter(may_link("a_set", "b_set", percent)).select("pair.*"), "near_duplicate_spokes")
-    roots = components(links)
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = placed.join(split.select("signature"), "signature").join(sketches, ["node", "band"])
+    def linked(pairs, name):
+        """The pairs (a, b, band) that reach the threshold."""
+        pairs = pairs.distinct().alias("pair")
+        for side in ("a", "b"):
+            same = (F.col(f"{side}_set.node") == F.col(f"pair.{side}")) & (F.col(f"{side}_set.band") == F.col("pair.band"))
+            pairs = pairs.join(sketches.alias(f"{side}_set"), same)
+        return verified(pairs.filter(may_link("a_set", "b_set", percent)).select("pair.*"), name)
+
+    def split(roots):
+        """Members of groups that lie in several components, with a member of the smallest one as `centre`."""
+        placed = members.drop("centre").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        chosen = F.min_by("node", F.struct("root", F.xxhash64("node", "signature"))).alias("centre")
+        groups = placed.groupBy("signature", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), chosen)
+        return placed.join(groups.filter("low < high").drop("high"), ["signature", "band"])
+
+    pair = (F.col("centre").alias("a"), F.col("node").alias("b"), "band")
+    roots = components(linked(members.filter("centre < node").select(*pair), "near_duplicate_spokes"))
+    links = linked(split(roots).filter("low < root").select(*pair), "near_duplicate_chosen")
+    roots = components(links.union(roots))
+    placed = split(roots).select("signature", "band", "node", "root").join(sketches, ["node", "band"])
     placed = stored(placed, "near_duplicate_split")
     rest = placed.alias("a").join(placed.alias("b"), ["signature", "band"]).filter(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)
     )
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    roots = components(links.union(verified(rest, "near_duplicate_rest")))
+    roots = components(verified(rest, "near_duplicate_rest").union(roots))
     named = nodes.join(roots, "node", "left").select("code", "n", F.coalesce("root", "node").alias("root"))
     out = sets.select("doc", "n", "code").join(named, ["code", "n"], "left")
     return out.select(

@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from ledgerlens.llm.near_duplicates import bands, components, near_duplicate_groups, signatures
+from ledgerlens.llm import near_duplicates
+from ledgerlens.llm.near_duplicates import bands, components, near_duplicate_groups, shared_signatures, signatures
 
 
 def shingles(text, size=5):
@@ -53,6 +54,32 @@ def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
 
+def test_signatures_are_shuffled_once(spark):
+    rows = [(1, 3, 10), (2, 3, 10), (2, 3, 11), (4, 3, 12), (4, 3, 12), (5, 3, 10)]
+    got = shared_signatures(spark.createDataFrame(rows, "node bigint, band int, signature bigint"))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, got.collect())) == [(1, 3, 10, 1), (2, 3, 10, 1), (5, 3, 10, 1)]
+
+
+def test_few_near_copies_are_left_to_compare_in_all_pairs(spark, prose, monkeypatch):
+    rng, rows, compared = random.Random(8), [], {}
+    for i in range(300):
+        copy = list(prose(150, 1))
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4])):
+            copy[at] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+
+    def counted(frame, name, write=near_duplicates.stored):
+        table = write(frame, name)
+        compared[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute(rows)
+    assert compared["near_duplicate_rest"] < len(rows) / 3
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
