@@ -36,20 +36,25 @@ def _halves(words: Column) -> Column:
     Halves have an even number of words, so three lines in four need only two codes.
     """
     n = F.size(words)
-    keys = []
-    for k in ((F.floor(n / 4) * 2).cast("int"), (F.floor((n - 1) / 4) * 2).cast("int")):
-        keys += [F.xxhash64(F.lit(0), k, F.slice(words, 1, k)), F.xxhash64(F.lit(1), k, F.slice(words, -k, k))]
-    return F.array_distinct(F.array(*keys))
+
+    def codes(k: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(0), k, F.slice(words, 1, k)), F.xxhash64(F.lit(1), k, F.slice(words, -k, k))]
+
+    half = (F.floor(n / 4) * 2).cast("int")
+    return F.array_distinct(F.when(n % 4 == 0, F.array(*codes(half), *codes(half - 2))).otherwise(F.array(*codes(half))))
 
 
 def _variants(words: Column) -> Column:
-    """The line itself (place -1), and the line without the word at each place."""
+    """The line itself (place -1), and the line without the word at each place.
+
+    The hash of two arrays is that of both joined, so the parts around a place need no joining.
+    """
     return F.transform(
         F.sequence(F.lit(-1), F.size(words) - 1),
         lambda i: F.struct(
             i.alias("place"),
             F.when(i < 0, F.xxhash64(words))
-            .otherwise(F.xxhash64(F.concat(F.slice(words, 1, F.greatest(i, F.lit(0))), F.slice(words, i + 2, F.size(words)))))
+            .otherwise(F.xxhash64(F.slice(words, 1, F.greatest(i, F.lit(0))), F.slice(words, i + 2, F.size(words))))
             .alias("variant"),
         ),
     )
@@ -85,7 +90,8 @@ def drop_repeated_lines(
     whole = documents.schema[doc].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint")
     place = F.coalesce(F.col(doc).cast("bigint"), F.lit(_LAST)) if whole else F.struct(F.col(doc).isNull(), F.col(doc))
     lines = cut.select("row", "at", place.alias("doc"), bind(_codes(F.col("line")), described).alias("d"))
-    lines = stored(lines.select("row", "at", "doc", "d.*").filter("code IS NOT NULL"), "lines")
+    # Filtered as it is read: a filter before that would cut and hash the words of every line a second time.
+    lines = stored(lines.select("row", "at", "doc", "d.*"), "lines").filter("code IS NOT NULL")
 
     firsts = lines.groupBy("code").agg(F.min(order).alias("first"), F.count("*").alias("n"))
     repeated = stored(firsts.filter("n > 1").select("code", "first"), "repeated_lines")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, quality
+from ledgerlens.llm import chat, line_dedup, quality
 from ledgerlens.llm.licenses import TEMPLATES, scan_licenses
 from ledgerlens.llm.line_dedup import drop_repeated_lines
 from ledgerlens.llm.quality import log_ratios, rate_quality
@@ -156,6 +156,18 @@ def test_lines_against_all_pairs(spark, prose):
     assert drop_repeated_lines(frame.limit(0)).collect() == []
 
 
+def test_words_of_each_line_are_hashed_once(spark, monkeypatch):
+    plans = {}
+
+    def planned(frame, name, write=line_dedup.stored):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return write(frame, name)
+
+    monkeypatch.setattr(line_dedup, "stored", planned)
+    drop_repeated_lines(spark.createDataFrame([(1, "one two\n\none two")], "doc_id bigint, text string"))
+    assert plans["lines"].count("array_distinct") == 1
+
+
 def test_lines_of_documents_with_text_ids(spark, prose):
     line, other = " ".join(prose(12, 1)), " ".join(prose(12, 2))
     rows = [("b", line), ("a", line + " more\n" + other), (None, other + "\nown"), ("10", "x"), ("9", "x\ny")]
