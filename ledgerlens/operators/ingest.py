ingest_rejects: log data is checked and read once per log

Symptom: listing rejected logs took 3085 JVM CPU seconds per GB of logs, nearly all of it in the last stage.
Evidence: the plan held the check of a log's data 520 times, because the filter on the reject reason was moved down to the join with the blocks and took a copy of every expression it uses along.
Fix: the data words are read before the join with the blocks, each in a column of its own, so the filter only compares finished numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 232 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 67 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4046 -> 524 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 185 -> 15 s, peak JVM execution memory of a task 230 -> 230 MB; with hot keys, at 1 GB of input CPU 778 -> 234 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -59,8 +59,8 @@ def label_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def route_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Registered logs labelled Swap or Transfer by (address, topic0); one row per
-    (tx_hash, log_index), a NULL index read as 0."""
+    """Registered logs labelled Swap or Transfer by (address, topic0), with their data read as
+    numbers; one row per (tx_hash, log_index), a NULL index read as 0."""
     routed = logs.select(
         "block_number",
         "tx_hash",
@@ -72,7 +72,31 @@ def route_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
         F.lower(F.try_element_at("topics", F.lit(1))).alias("topic0"),
     )
     j = routed.join(normalize_contracts(contracts), ["contract_address", "topic0"], "inner")
-    return j.dropDuplicates(["tx_hash", "log_index"])
+    return read_words(j.dropDuplicates(["tx_hash", "log_index"]))
+
+
+def read_words(routed: DataFrame) -> DataFrame:
+    """Add the numbers in the data of Swap and Transfer logs; `_readable` is false for data without enough whole words.
+
+    This stands before the join with the blocks. Spark moves a filter on the outcome down to that
+    join, and with it a copy of every expression above the join for each time it is used.
+    """
+    is_swap = F.col("event_name") == "Swap"
+    need = F.when(is_swap, F.lit(SWAP_WORDS)).otherwise(F.lit(TRANSFER_WORDS))
+    clean = F.col("_clean")
+    words = routed.withColumn("_clean", clean_data("data")).withColumns({
+        "_readable": clean.isNotNull() & (word_count(clean) >= need),
+        **{f"_w{i}": word(clean, i) for i in range(SWAP_WORDS)},
+    })
+    swap, transfer = F.col("_readable") & is_swap, F.col("_readable") & ~is_swap
+    return words.withColumns({
+        "_a0": F.when(swap, int_word("_w0")),
+        "_a1": F.when(swap, int_word("_w1")),
+        "sqrt_price_x96": F.when(swap, uint_word("_w2")),
+        "liquidity": F.when(swap, uint_word("_w3")),
+        "tick": F.when(swap, int_word("_w4").try_cast("int")),
+        "amount_raw": F.when(transfer, uint_word("_w0")),
+    }).drop("_clean", *[f"_w{i}" for i in range(SWAP_WORDS)])
 
 
 def attach_block_time(logs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -82,23 +106,9 @@ def attach_block_time(logs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def decode_logs(routed: DataFrame) -> DataFrame:
-    """Decode the data words of routed logs; adds `reason` (NULL when the log decodes)."""
-    d = clean_data("data")
+    """Add the addresses in the topics of routed logs and `reason`, which is NULL when the log decodes."""
     is_swap = F.col("event_name") == "Swap"
-    need = F.when(is_swap, F.lit(SWAP_WORDS)).otherwise(F.lit(TRANSFER_WORDS))
-    readable = d.isNotNull() & (word_count(d) >= need)
-    w0, w1 = word(d, 0), word(d, 1)
-    out = routed.withColumns({
-        "_readable": readable,
-        "_a0": F.when(readable & is_swap, int_word(w0)),
-        "_a1": F.when(readable & is_swap, int_word(w1)),
-        "sqrt_price_x96": F.when(readable & is_swap, uint_word(word(d, 2))),
-        "liquidity": F.when(readable & is_swap, uint_word(word(d, 3))),
-        "tick": F.when(readable & is_swap, int_word(word(d, 4)).try_cast("int")),
-        "amount_raw": F.when(readable & ~is_swap, uint_word(w0)),
-        "_t1": topic_address("topics", 1),
-        "_t2": topic_address("topics", 2),
-    })
+    out = routed.withColumns({"_t1": topic_address("topics", 1), "_t2": topic_address("topics", 2)})
     overflow = F.when(is_swap, F.col("_a0").isNull() | F.col("_a1").isNull()).otherwise(
         F.col("amount_raw").isNull()
     )

@@ -102,6 +102,22 @@ def test_reject_reasons_in_order(spark):
     assert got == {"0xa": "no_block", "0xb": "bad_data", "0xc": "overflow"}
 
 
+def test_rejects_of_empty_and_repeated_logs(spark):
+    # Made up for the test: logs without data, block or known topic, and one that landed twice.
+    topics = [TRANSFER_TOPIC, "0x" + "1" * 64, "0x" + "2" * 64]
+    logs = [
+        (1, "0xa", 0, WETH, topics, None),
+        (1, "0xb", 0, WETH, topics, ""),
+        (None, "0xc", 0, WETH, topics, "0x" + word(1)),
+        (1, "0xd", 0, WETH, None, None),
+        (1, "0xe", 0, None, topics, None),
+        *[(1, "0xf", None, POOL, [SWAP_TOPIC], "0x" + word(1) + word(-1))] * 2,
+        (1, None, None, POOL, [SWAP_TOPIC], "0x" + word(2**255) + word(-1) * 4),
+    ]
+    got = sorted((r.tx_hash or "", r.log_index, r.reason) for r in ingest.rejects(_decoded(spark, logs)).collect())
+    assert got == [("", 0, "overflow"), ("0xa", 0, "bad_data"), ("0xb", 0, "bad_data"), ("0xc", 0, "no_block"), ("0xf", 0, "bad_data")]
+
+
 def test_size_buckets(spark):
     df = spark.createDataFrame([(None,), (-1.0,), (9999.99,), (10000.0,), (50000.0,)], "usd double")
     assert [r[0] for r in df.select(ingest.size_bucket(F.col("usd"))).collect()] == [

@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlens.operators import flows, health, ingest, pricing, rollups, segments, warehouse
 from ledgerlens.plans import analyses
+from ledgerlens.plans import ingest as ingest_jobs
 from ledgerlens.plans.context import AS_OF, Inputs
 
 import support
@@ -38,6 +39,10 @@ def test_log_block_bounds_reach_the_scan(inp):
                          for s in scans)
 
 
+def test_log_data_is_checked_once(inp):
+    assert _plan(ingest_jobs.ingest_rejects(inp.spark, inp.base_dir)).count("RLIKE") == 1
+
+
 def test_hourly_rollup_combines_before_its_shuffle(inp):
     plan = _plan(rollups.hourly_volume(inp.fact_swaps))
     assert "partial_count" in plan and "partial_sum" in plan
