@@ -156,6 +156,16 @@ def test_tracked_direction(spark):
     assert got == {1: "in", 2: "out", 3: None, 4: None}
 
 
+def test_ranks_leave_out_missing_groups_and_values(spark):
+    rows = [("a", 2.0), ("a", 2.0), ("a", 1.0), ("a", None), (None, 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    found = ranking.value_ranks(df, ["g"], "v", buckets=4).collect()
+    assert sorted((r.g, r.v, r.cnt, r.below, r.n) for r in found) == [("a", 1.0, 1, 0, 3), ("a", 2.0, 2, 1, 3)]
+    found = ranking.value_ranks(df, [], "v", buckets=4).collect()
+    assert sorted((r.v, r.cnt, r.below, r.n) for r in found) == [(1.0, 1, 0, 4), (2.0, 2, 1, 4), (5.0, 1, 3, 4)]
+    assert ranking.value_ranks(df.filter("false"), [], "v").collect() == []
+
+
 def test_exact_median_and_gini(spark):
     df = spark.createDataFrame([("d", Decimal(x)) for x in (1, 2, 3, 10)], "g string, v decimal(28,6)")
     assert ranking.exact_median(df, ["g"], "v").collect()[0].median == 2.5

@@ -2,8 +2,9 @@
 aggregates combine before their shuffle, and no join pairs every row with every row."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import flows, health, ingest, pricing, rollups, segments, warehouse
+from ledgerlens.operators import flows, health, ingest, pricing, ranking, rollups, segments, warehouse
 from ledgerlens.plans import analyses
 from ledgerlens.plans import ingest as ingest_jobs
 from ledgerlens.plans.context import AS_OF, Inputs
@@ -48,6 +49,20 @@ def test_hourly_rollup_combines_before_its_shuffle(inp):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
+def test_ranks_read_their_input_once(inp):
+    swaps = inp.table("raw_swaps").select(F.to_date("event_timestamp").alias("day"), "usd_value")
+    median = ranking.exact_median(swaps, ["day"], "usd_value")
+    median.collect()
+    run = _plan(median).split("== Initial Plan ==")[0]
+    assert run.count("FileScan parquet") == 1
+
+
+def test_analyses_share_only_the_facts_they_read(spark):
+    inp = Inputs(spark, support.data_dir("odd"))
+    analyses.protocol_health_frame(inp)
+    assert inp.fact_swaps.columns == ["event_timestamp", "wallet_address", "token_in_address", "amount_usd"]
+
+
 def test_no_cartesian_products(inp):
     rfm = analyses.wallet_rfm_frame(inp)
     frames = {
